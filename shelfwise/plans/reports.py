@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import circulation as C
+from shelfwise.operators import estimates as E
+from shelfwise.operators import feed as FD
+from shelfwise.operators import fines as FI
 from shelfwise.operators import history as H
+from shelfwise.operators import quality as Q
 from shelfwise.operators import reports as R
 from shelfwise.sources.tables import read_table
 
@@ -141,3 +146,59 @@ def members_without_loans(spark, location):
 
 def top_books_per_year(spark, location, n: int = 3):
     return H.top_books_per_year(*_t(spark, location, "books", "loans"), n=n)
+
+
+# Fines, circulation trends, data quality and the status feed --------------
+
+
+
+def calculate_fines(spark, location, as_of=None):
+    return FI.calculate_fines(*_t(spark, location, "loans"), as_of=as_of)
+
+
+def fine_reconciliation(spark, location):
+    return FI.fine_reconciliation(*_t(spark, location, "loans"))
+
+
+def overdue_notices(spark, location, as_of=None):
+    return FI.overdue_notices(*_t(spark, location, "loans", "members", "books"), as_of=as_of)
+
+
+def member_fine_statement(spark, location, as_of=None):
+    return FI.member_fine_statement(*_t(spark, location, "members", "loans"), as_of=as_of)
+
+
+def fine_trend_by_type(spark, location):
+    return FI.fine_trend_by_type(*_t(spark, location, "members", "loans"))
+
+
+def category_monthly_trend(spark, location):
+    return C.category_monthly_trend(*_t(spark, location, "books", "loans"))
+
+
+def loan_duration_by_category(spark, location):
+    return C.loan_duration_by_category(*_t(spark, location, "books", "loans"))
+
+
+def approx_loan_duration_quantiles(spark, location):
+    return C.approx_loan_duration_quantiles(*_t(spark, location, "books", "loans"))
+
+
+def approx_distinct_borrowers_per_book(spark, location):
+    return E.approx_distinct_borrowers_per_book(*_t(spark, location, "loans"))
+
+
+def approx_distinct_borrowers_per_category(spark, location):
+    return E.approx_distinct_borrowers_per_category(*_t(spark, location, "books", "loans"))
+
+
+def stock_reconciliation(spark, location):
+    return Q.stock_reconciliation(*_t(spark, location, "books", "loans"))
+
+
+def status_transition_counts(spark, location):
+    return FD.status_transition_counts(*_t(spark, location, "loan_status_updates"))
+
+
+def loan_status_as_of(spark, location, at=None):
+    return FD.loan_status_as_of(*_t(spark, location, "loan_status_updates"), at=at)
