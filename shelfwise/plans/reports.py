@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import circulation as C
+from shelfwise.operators import communities as CM
 from shelfwise.operators import estimates as E
 from shelfwise.operators import feed as FD
 from shelfwise.operators import fines as FI
 from shelfwise.operators import history as H
+from shelfwise.operators import learning as L
 from shelfwise.operators import quality as Q
 from shelfwise.operators import reports as R
 from shelfwise.sources.tables import read_table
@@ -202,3 +204,22 @@ def status_transition_counts(spark, location):
 
 def loan_status_as_of(spark, location, at=None):
     return FD.loan_status_as_of(*_t(spark, location, "loan_status_updates"), at=at)
+
+
+# Communities and learned reports ---------------------------------------------
+
+
+def member_interest_components(spark, location):
+    return CM.member_interest_components(*_t(spark, location, "members", "loans", "books"))
+
+
+def book_recommendations(spark, location, k: int = 10):
+    return L.book_recommendations(*_t(spark, location, "members", "books", "loans"), k=k)
+
+
+def late_return_risk(spark, location):
+    return L.late_return_risk(*_t(spark, location, "loans", "loan_archive", "members", "books"))
+
+
+def category_demand_forecast(spark, location):
+    return L.category_demand_forecast(*_t(spark, location, "loans", "loan_archive", "books"))
