@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import distinct_keys, month_text
 from shelfwise.functions.ranking import null_safe_join, number_in_order
+from shelfwise.sources.tables import cut_lineage
 
 # Books ranked above this many rows are joined by broadcast; a larger ranking
 # is joined by shuffle instead (about 16 bytes a row, so well under 100 MB).
@@ -84,6 +85,8 @@ def book_recommendations(members: DataFrame, books: DataFrame, loans: DataFrame,
 # --------------------------------------------------------------------------
 
 RISK_PRIOR_WEIGHT = 5.0
+# L-BFGS iterations of the risk model; six dense features converge quickly.
+RISK_MAX_ITER = 20
 
 
 def _loan_features(loans: DataFrame, members: DataFrame, books: DataFrame) -> DataFrame:
@@ -111,8 +114,9 @@ def late_return_risk(loans: DataFrame, archive: DataFrame, members: DataFrame,
     from pyspark.ml.functions import vector_to_array
 
     history = _loan_features(loans.unionByName(archive), members, books)
-    past = (history.filter(F.col("due_date").isNotNull() & F.col("return_date").isNotNull())
-            .withColumn("label", (F.col("return_date") > F.col("due_date")).cast("double")))
+    past = cut_lineage(
+        history.filter(F.col("due_date").isNotNull() & F.col("return_date").isNotNull())
+        .withColumn("label", (F.col("return_date") > F.col("due_date")).cast("double")))
     open_loans = _loan_features(loans, members, books).filter(
         F.col("return_date").isNull() & F.col("due_date").isNotNull())
     overall = past.select(F.avg("label")).scalar()
@@ -141,10 +145,11 @@ def late_return_risk(loans: DataFrame, archive: DataFrame, members: DataFrame,
 
     cols = ["member_id_rate", "book_id_rate", "category_rate", "membership_type_rate",
             "member_id_returns", "loan_days"]
+    training = cut_lineage(features(past, True).select(*cols, "label"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(maxIter=50, regParam=0.001),
-    ]).fit(features(past, True))
+        LogisticRegression(maxIter=RISK_MAX_ITER, regParam=0.001),
+    ]).fit(training)
     scored = model.transform(features(open_loans, False))
     return scored.select("transaction_id", "member_id", "book_id", "due_date",
                          vector_to_array("probability")[1].alias("late_probability"))

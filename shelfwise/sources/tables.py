@@ -9,6 +9,7 @@ drift from the declaration fails before any work starts.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,27 @@ def read_written(spark: SparkSession, location: str, table: str,
     return reader.parquet(table_path(location, table))
 
 
+def load_rows(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
+    """Rows given positionally in declared column order, with dates, times and
+    money as text ('2025-06-01', '12.50') or as Python values, as a DataFrame
+    of ``table``'s declared schema.
+
+    Meant for seed rows and corrections typed by hand; bulk data is read from
+    files.  A value that does not convert to its declared type fails the load
+    instead of silently becoming NULL.
+    """
+    schema = declared_schema(table)
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.createDataFrame(
+        [tuple(None if v is None else str(v) for v in row) for row in rows], text)
+    typed = raw.select(*[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields],
+                       *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    bad = [F.col(f"_raw_{f.name}").isNotNull() & F.col(f.name).isNull() for f in schema.fields]
+    if not typed.filter(reduce(lambda a, b: a | b, bad)).isEmpty():
+        raise ValueError(f"rows for {table} hold values that do not convert to their declared types")
+    return typed.select(*schema.fieldNames())
+
+
 def create_like(df: DataFrame, location: str, table: str) -> str:
     """Create an empty table with the shape of ``df`` unless one already exists."""
     path = table_path(location, table)

@@ -27,7 +27,8 @@ REPLAY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                               T.StructField("book_id", T.LongType()),
                               T.StructField("granted", T.BooleanType()),
                               T.StructField("available_after", T.IntegerType())])
-REPLAY_STATE = T.StructType([T.StructField("stock", T.LongType())])
+REPLAY_STATE = T.StructType([T.StructField("book_ids", T.ArrayType(T.LongType())),
+                             T.StructField("stocks", T.ArrayType(T.LongType()))])
 
 
 def replay_batch(stock: int, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,24 +47,50 @@ def replay_batch(stock: int, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return granted, s - np.minimum(run_min, 0)
 
 
-def _replay_group(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    stock = int(state.get[0]) if state.exists else int(pdf["_x0"].iloc[0])
-    granted, after = replay_batch(stock, pdf["kind"].to_numpy())
-    state.update((int(after[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "book_id": pdf["book_id"].to_numpy(),
-                        "granted": granted, "available_after": after.astype("int32")})
+def replay_books(pdf: pd.DataFrame, stock: dict) -> pd.DataFrame:
+    """Replay several books' events at once (``pdf``: seq, book_id, kind, _x0).
+
+    ``stock`` maps book_id to the stock carried from earlier batches and is
+    updated in place; books not in it start from ``_x0``.  Group-wise cumsum,
+    cummin and shift apply :func:`replay_batch`'s identity to every book in
+    one vectorised pass.
+    """
+    pdf = pdf.sort_values(["book_id", "seq"], kind="stable").reset_index(drop=True)
+    book = pdf["book_id"]
+    carried = book.map(stock)
+    start = carried.where(carried.notna(), pdf["_x0"]).astype("int64")
+    is_return = (pdf["kind"] == RETURN).to_numpy()
+    steps = pd.Series(np.where(is_return, 1, -1), dtype="int64")
+    s = start + steps.groupby(book).cumsum()
+    run_min = s.clip(upper=0).groupby(book).cummin()
+    prev_min = run_min.groupby(book).shift(1).fillna(0).clip(upper=0)
+    after = s - run_min
+    last = after.groupby(book).last()
+    stock.update({int(b): int(v) for b, v in last.items()})
+    return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "book_id": book.to_numpy(),
+                         "granted": is_return | (s >= prev_min).to_numpy(),
+                         "available_after": after.to_numpy().astype("int32")})
+
+
+def _replay_bucket(key, batches, state):
+    stock = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+    out = replay_books(pd.concat(list(batches), ignore_index=True), stock)
+    state.update((list(stock.keys()), list(stock.values())))
+    yield out
 
 
 def replay_stock(spark: SparkSession, source: str, snapshot: str, output: str | None = None,
                  available_now: bool = True, interval: str = "1 minute",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, buckets: int = 1024) -> DataFrame:
     """Append one row per taking-part desk event to ``<output>/replay``.
 
     Events are deduplicated by seq against every earlier batch, joined to the
     fixed books snapshot (known books with non-negative stock), and replayed
-    per book by a grouped-state function: the state is one stock number per
-    book, and the work per batch is vectorised over that book's new events.
+    by a grouped-state function keyed by a hash bucket of book_id: each
+    bucket's state maps its books to their stock, and each batch replays all
+    of a bucket's books in one vectorised pass.  ``buckets`` bounds the number
+    of Python calls per batch; raise it when the books table grows so that
+    each bucket's state stays small.
     """
     out = run_location(spark, output, "stream_replay_stock")
     prefer_rocksdb_state(spark)
@@ -74,9 +101,10 @@ def replay_stock(spark: SparkSession, source: str, snapshot: str, output: str |
               .dropDuplicates(["seq"])
               .filter(F.col("kind").isin(ISSUE, RETURN))
               .select("seq", "book_id", "kind")
-              .join(opening, "book_id"))
-    replayed = events.groupBy("book_id").applyInPandasWithState(
-        _replay_group, REPLAY_SCHEMA, REPLAY_STATE, "append", GroupStateTimeout.NoTimeout)
+              .join(opening, "book_id")
+              .withColumn("_bucket", F.pmod(F.xxhash64("book_id"), F.lit(buckets))))
+    replayed = events.groupBy("_bucket").applyInPandasWithState(
+        _replay_bucket, REPLAY_SCHEMA, REPLAY_STATE, "append", GroupStateTimeout.NoTimeout)
     query = (replayed.writeStream.format("parquet").option("path", f"{out}/replay")
              .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
              .trigger(**trigger_options(available_now, interval)).start())
