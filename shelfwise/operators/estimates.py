@@ -49,15 +49,3 @@ def approx_distinct_borrowers_per_category(books: DataFrame, loans: DataFrame) -
             .join(books.select("book_id", "category"), "book_id")
             .groupBy("category")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("borrowers_estimate")))
-
-
-APPROX_LOAN_DURATION_QUANTILES_SQL = """
-WITH d AS (
-  SELECT b.category, date_diff('day', l.issue_date, l.return_date) AS days
-  FROM loans l JOIN books b ON l.book_id = b.book_id
-  WHERE l.issue_date IS NOT NULL AND l.return_date IS NOT NULL AND l.return_date >= l.issue_date)
-SELECT category, count(*) AS returned_loans,
-       CAST(quantile_disc(days, 0.5) AS INTEGER) AS p50_days,
-       CAST(quantile_disc(days, 0.9) AS INTEGER) AS p90_days
-FROM d GROUP BY category
-"""

@@ -76,6 +76,27 @@ def desk_events(books: DataFrame, events: DataFrame) -> DataFrame:
             .withColumn("_d", F.when(F.col("kind") == RETURN, 1).otherwise(-1).cast("long")))
 
 
+REPLAY_STOCK_SQL = """
+WITH e AS (
+  SELECT DISTINCT u.seq, u.book_id, u.kind, CAST(b.available_copies AS BIGINT) AS x0
+  FROM stock_events u JOIN books b ON b.book_id = u.book_id
+  WHERE u.kind IN ('issue', 'return') AND b.available_copies >= 0),
+s AS (
+  SELECT *, x0 + sum(CASE WHEN kind = 'return' THEN 1 ELSE -1 END)
+              OVER (PARTITION BY book_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS s
+  FROM e),
+m AS (
+  SELECT *, min(least(s, 0)) OVER (PARTITION BY book_id ORDER BY seq ROWS UNBOUNDED PRECEDING)
+              AS run_min,
+            coalesce(min(least(s, 0)) OVER (PARTITION BY book_id ORDER BY seq
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prev_min
+  FROM s)
+SELECT seq, book_id, kind = 'return' OR s >= prev_min AS granted,
+       CAST(s - run_min AS INTEGER) AS available_after
+FROM m
+"""
+
+
 def replay_stock(books: DataFrame, events: DataFrame, chunk_bits: int = 16) -> DataFrame:
     """Stock after every desk event, replayed per book in seq order.
 
@@ -124,6 +145,39 @@ REASON_MESSAGES = {
 }
 
 
+ISSUE_BOOKS_SQL = """
+WITH r AS (
+  SELECT q.request_seq, q.book_id, b.book_id IS NOT NULL AS book_ok,
+         b.available_copies AS stock, q.member_id IS NULL OR m.member_id IS NOT NULL AS member_ok
+  FROM issue_requests q LEFT JOIN books b ON b.book_id = q.book_id
+  LEFT JOIN (SELECT DISTINCT member_id FROM members) m ON m.member_id = q.member_id),
+k AS (
+  SELECT *, coalesce(count(*) FILTER (WHERE book_ok AND stock > 0 AND member_ok)
+              OVER (PARTITION BY book_id ORDER BY request_seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM r),
+d AS (
+  SELECT request_seq,
+         CASE WHEN NOT book_ok THEN 'unknown_book'
+              WHEN stock IS NULL THEN 'unknown_stock'
+              WHEN stock <= 0 OR earlier >= stock THEN 'out_of_stock'
+              WHEN NOT member_ok THEN 'unknown_member'
+              ELSE 'issued' END AS reason
+  FROM k),
+n AS (
+  SELECT request_seq, (SELECT coalesce(max(transaction_id), 0) FROM loans)
+                      + row_number() OVER (ORDER BY request_seq) AS tid
+  FROM d WHERE reason = 'issued')
+SELECT d.request_seq, d.reason,
+       CASE d.reason WHEN 'issued' THEN 'Book issued successfully. Transaction ID: ' || CAST(n.tid AS VARCHAR)
+                     WHEN 'unknown_stock' THEN 'Error: Book does not exist.'
+                     WHEN 'unknown_member' THEN 'Error: Could not issue book.'
+                     ELSE 'Error: Book not available for issuing.' END AS message,
+       CAST(n.tid AS BIGINT) AS transaction_id
+FROM d LEFT JOIN n USING (request_seq)
+"""
+
+
 def classify_requests(books: DataFrame, members: DataFrame, requests: DataFrame,
                       stock: DataFrame | None = None) -> DataFrame:
     """Decide borrow requests as if one at a time in request_seq order.

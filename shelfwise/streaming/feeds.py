@@ -23,6 +23,27 @@ from shelfwise.streaming.common import (
     await_done, init_epochs, latest_per_key, prefer_rocksdb_state, read_epochs, run_location,
     stream_table, trigger_options, write_epoch)
 
+STATUS_UPDATES_INGEST_SQL = """
+SELECT DISTINCT * FROM loan_status_updates
+"""
+
+AVAILABILITY_SQL = """
+WITH r AS (
+  SELECT book_id, count(*) AS n FROM (SELECT DISTINCT * FROM loan_status_updates)
+  WHERE old_status IS NOT NULL AND old_status <> 'Returned' AND new_status = 'Returned'
+    AND book_id IS NOT NULL
+  GROUP BY book_id)
+SELECT b.book_id, CAST(b.available_copies + r.n AS INTEGER) AS available_copies
+FROM books b JOIN r ON r.book_id = b.book_id
+"""
+
+DAILY_CIRCULATION_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, kind, count(*) AS event_count
+FROM (SELECT DISTINCT * FROM stock_events)
+WHERE kind IN ('issue', 'return')
+GROUP BY 1, 2
+"""
+
 STOCK_SCHEMA = T.StructType([T.StructField("book_id", T.LongType()),
                              T.StructField("available_copies", T.IntegerType())])
 DAILY_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
