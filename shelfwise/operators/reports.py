@@ -618,8 +618,12 @@ def category_share(books: DataFrame, loans: DataFrame) -> DataFrame:
                    .alias("category_transaction_count")))
     total = loans.select(F.count(F.lit(1))).scalar()
     n = F.col("category_transaction_count")
-    hundredths = F.floor((n * 20000 + total) / (total * 2))
-    pct = F.when(total > 0, (hundredths.cast("decimal(20,0)") / 100).cast("decimal(5,2)"))
+    # round half up of 10000 * n / total, as floor((20000 n + total) / (2 total)),
+    # in exact integer arithmetic: a - pmod(a, b) is a multiple of b.
+    a = (n * 20000 + total).cast("decimal(38,0)")
+    b = (total * 2).cast("decimal(38,0)")
+    hundredths = ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
+    pct = F.when(total > 0, (hundredths / 100).cast("decimal(5,2)"))
     return (counts.withColumn("percentage_contribution", pct)
             .orderBy(n.desc(), F.col("category").asc_nulls_last()))
 
