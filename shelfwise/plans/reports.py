@@ -10,6 +10,7 @@ from shelfwise.operators import estimates as E
 from shelfwise.operators import feed as FD
 from shelfwise.operators import fines as FI
 from shelfwise.operators import history as H
+from shelfwise.operators import insights as I
 from shelfwise.operators import learning as L
 from shelfwise.operators import quality as Q
 from shelfwise.operators import reports as R
@@ -223,3 +224,18 @@ def late_return_risk(spark, location):
 
 def category_demand_forecast(spark, location):
     return L.category_demand_forecast(*_t(spark, location, "loans", "loan_archive", "books"))
+
+
+# Planning reports ---------------------------------------------------------
+
+
+def overdue_by_membership_type(spark, location, as_of=None):
+    return I.overdue_by_membership_type(*_t(spark, location, "members", "loans"), as_of=as_of)
+
+
+def member_category_affinity(spark, location):
+    return I.member_category_affinity(*_t(spark, location, "members", "books", "loans"))
+
+
+def book_turnover(spark, location, as_of=None, days: int = 365):
+    return I.book_turnover(*_t(spark, location, "books", "loans"), as_of=as_of, days=days)

@@ -3,6 +3,7 @@
 import pytest
 
 from shelfwise.operators import history as H
+from shelfwise.operators import insights as I
 from shelfwise.operators import reports as R
 from shelfwise.plans import reports as jobs
 
@@ -41,6 +42,9 @@ CASES = [
     ("yearly_circulation", H.YEARLY_CIRCULATION_SQL),
     ("members_without_loans", H.MEMBERS_WITHOUT_LOANS_SQL),
     ("top_books_per_year", H.TOP_BOOKS_PER_YEAR_SQL),
+    ("overdue_by_membership_type", I.OVERDUE_BY_MEMBERSHIP_TYPE_SQL),
+    ("member_category_affinity", I.MEMBER_CATEGORY_AFFINITY_SQL),
+    ("book_turnover", I.BOOK_TURNOVER_SQL),
 ]
 
 ORDERED = {"book_loan_counts", "least_borrowed_books", "category_share", "top_books",
