@@ -24,19 +24,24 @@ POPULARITY_HALF_LIFE_DAYS = 365.0
 
 def popularity(books: DataFrame, loans: DataFrame, half_life_days: float | None = None,
                as_of: dt.date | None = None) -> DataFrame:
-    """(book_id, score): loans per known book, optionally decayed by age.
+    """(book_id, score) for every book: its loans, optionally decayed by age.
 
     With a half-life, a loan issued ``a`` days before ``as_of`` (default the
     latest issue date) weighs ``0.5 ** (a / half_life)``, so the score
     follows current demand rather than all-time totals.
     """
-    known = loans.join(distinct_keys(books, "book_id"), "book_id", "left_semi")
+    every_book = distinct_keys(books, "book_id")
+    known = loans.join(every_book, "book_id", "left_semi")
     if half_life_days is None:
-        return known.groupBy("book_id").agg(F.count(F.lit(1)).cast("double").alias("score"))
-    ref = F.lit(as_of) if as_of is not None else known.select(F.max("issue_date")).scalar()
-    age = F.greatest(F.datediff(ref, F.coalesce("issue_date", ref)), F.lit(0))
-    return known.groupBy("book_id").agg(
-        F.sum(F.pow(F.lit(0.5), age / F.lit(half_life_days))).alias("score"))
+        scores = known.groupBy("book_id").agg(F.count(F.lit(1)).cast("double").alias("score"))
+    else:
+        ref = F.lit(as_of) if as_of is not None else known.select(F.max("issue_date")).scalar()
+        age = F.greatest(F.datediff(ref, F.coalesce("issue_date", ref)), F.lit(0))
+        scores = known.groupBy("book_id").agg(
+            F.sum(F.pow(F.lit(0.5), age / F.lit(half_life_days))).alias("score"))
+    # Never-borrowed books rank last (score 0), so short lists can still be filled.
+    return (every_book.join(scores, "book_id", "left")
+            .select("book_id", F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
 def rank_books(scores: DataFrame) -> DataFrame:

@@ -141,3 +141,22 @@ def test_category_demand_forecast_one_row_per_category(spark):
     assert len({r.category for r in rows}) == len(rows)
     assert all(r.forecast_loans >= 0 for r in rows)
     assert {r.forecast_month for r in rows} == {"2025-07"}
+
+
+def test_short_lists_are_filled_with_unborrowed_books(spark):
+    """A member who borrowed every popular book still gets k books when the
+    catalogue holds never-borrowed ones (all rows made up)."""
+    from shelfwise.sources.tables import load_rows
+    d = dt.date(2000, 1, 1)
+    books = load_rows(spark, "books", [(b, f"t{b}", None, None, d, None, None, 1, 1, None)
+                                       for b in range(1, 8)])
+    members = load_rows(spark, "members", [(1, "F", "L", None, None, None, None, None),
+                                           (2, "G", "L", None, None, None, None, None)])
+    loans = load_rows(spark, "loans", [(i, 1 + i % 2, 1 + i % 3, d, None, None, None, None)
+                                       for i in range(6)])
+    recs = L.book_recommendations(members, books, loans, k=3).collect()
+    by_member = {}
+    for r in recs:
+        by_member.setdefault(r.member_id, []).append((r.rank, r.book_id))
+    assert sorted(by_member[1]) == [(1, 4), (2, 5), (3, 6)]
+    assert sorted(by_member[2]) == [(1, 4), (2, 5), (3, 6)]

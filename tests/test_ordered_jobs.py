@@ -47,6 +47,7 @@ def test_register_members_matches_sequential_model(spark, folder, scratch):
 
 
 def test_registration_only_accepted_rows_block(spark):
+    # Made-up members and applications: emails and phones are invented for the test.
     members = spark.createDataFrame([(1, "a", "b", "x@y", "01", None, None, "Student")],
                                     read_table(spark, sf("odd"), "members").schema)
     apps = spark.createDataFrame(

@@ -40,6 +40,7 @@ def test_fine_boundaries(spark):
 
 
 def test_load_rows_converts_text(spark):
+    # Made-up loan rows typed as text.
     rows = [(1, 1, 2, "2025-05-01", "2025-05-15", None, "12.50", "Returned"),
             (2, None, None, dt.date(2025, 5, 2), None, None, Decimal("0.00"), None)]
     df = load_rows(spark, "loans", rows)
@@ -49,5 +50,6 @@ def test_load_rows_converts_text(spark):
 
 
 def test_load_rows_rejects_bad_values(spark):
+    # A made-up row with an impossible date.
     with pytest.raises(ValueError):
         load_rows(spark, "loans", [(1, 1, 2, "2025-13-45", None, None, None, "Pending")])

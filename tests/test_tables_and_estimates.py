@@ -35,6 +35,7 @@ def test_load_library_tables_rejects_mistyped_file(spark, scratch):
     for t in ("books", "members"):
         pq.write_table(pq.read_table(os.path.join(sf("odd"), f"{t}.parquet")),
                        os.path.join(src, f"{t}.parquet"))
+    # A deliberately broken export: book_id stored as text.
     loans = pq.read_table(os.path.join(sf("odd"), "loans.parquet"))
     loans = loans.set_column(loans.schema.get_field_index("book_id"), "book_id",
                              loans.column("book_id").cast(pa.string()))
@@ -64,6 +65,7 @@ def test_clustered_lookups_return_the_same_rows(spark, scratch):
 
 
 def test_planted_violations_are_each_found(spark):
+    # Made-up rows, each breaking one declared rule on purpose.
     odd = sf("odd")
     b_schema = read_table(spark, odd, "books").schema
     m_schema = read_table(spark, odd, "members").schema
