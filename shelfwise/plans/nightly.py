@@ -3,8 +3,10 @@ to its own folder, with a summary of rows written per report."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +48,23 @@ NIGHTLY_REPORTS = {
 }
 
 
-def nightly_reports(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def nightly_reports(spark: SparkSession, location: str, output: str | None = None,
+                    parallel: int = 4) -> DataFrame:
     """Write each nightly report to ``<output>/<report>.parquet``; returns
-    (report, row_count) counted on the written folders."""
+    (report, row_count) counted on the written folders.
+
+    Reports are independent, so up to ``parallel`` of them are submitted at
+    once from separate threads: small reports then share the executors
+    instead of leaving them idle between jobs.  A failing report fails the run.
+    """
     out = output or new_output_location(spark, "nightly_reports")
-    for name, job in NIGHTLY_REPORTS.items():
-        write_table(job(spark, location), out, name)
+
+    def run(name: str) -> str:
+        return write_table(NIGHTLY_REPORTS[name](spark, location), out, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(inheritable_thread_target(run), n) for n in NIGHTLY_REPORTS]:
+            done.result()
     counts = [read_written(spark, out, name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("report"), "row_count") for name in NIGHTLY_REPORTS]
     return reduce(DataFrame.unionByName, counts)
