@@ -63,7 +63,7 @@ def nightly_reports(spark: SparkSession, location: str, output: str | None = Non
         return write_table(NIGHTLY_REPORTS[name](spark, location), out, name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for done in [pool.submit(inheritable_thread_target(run), n) for n in NIGHTLY_REPORTS]:
+        for done in [pool.submit(inheritable_thread_target(spark)(run), n) for n in NIGHTLY_REPORTS]:
             done.result()
     counts = [read_written(spark, out, name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("report"), "row_count") for name in NIGHTLY_REPORTS]
