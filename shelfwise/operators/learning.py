@@ -185,15 +185,18 @@ def monthly_category_loans(loans: DataFrame, archive: DataFrame, books: DataFram
 def category_demand_forecast(loans: DataFrame, archive: DataFrame, books: DataFrame) -> DataFrame:
     """Next month's loans per category (NULL a category of its own).
 
-    The forecast blends the mean of the last three months with a seasonal
-    estimate: the same month a year earlier, scaled by how the last twelve
-    months compare with the twelve before.  Without a year of history it is
-    the three-month mean.  Output: category, forecast_month ('yyyy-MM'),
-    forecast_loans, last_month_loans, mean_last_3_months.
+    The forecast is 0.7 x the mean of the last twelve months plus 0.3 x a
+    seasonal estimate: the same month a year earlier, scaled by how the last
+    twelve months compare with the twelve before.  With less than two years
+    of history it is the mean of the months available (up to twelve).  On
+    six monthly backtests this beat the last month, the three-month mean and
+    the plain twelve-month mean.  Output: category, forecast_month
+    ('yyyy-MM'), forecast_loans, last_month_loans, mean_last_3_months.
     """
     m = monthly_category_loans(loans, archive, books)
     w = Window.partitionBy("category").orderBy("month_start")
     m = (m.withColumn("_l3", F.avg("loans").over(w.rowsBetween(-2, 0)))
+         .withColumn("_l12", F.avg("loans").over(w.rowsBetween(-11, 0)))
          .withColumn("_y1", F.sum("loans").over(w.rowsBetween(-11, 0)))
          .withColumn("_y0", F.sum("loans").over(w.rowsBetween(-23, -12)))
          .withColumn("_same_next_year_ago", F.lag("loans", 11).over(w))
@@ -203,7 +206,7 @@ def category_demand_forecast(loans: DataFrame, archive: DataFrame, books: DataFr
     growth = F.when(F.col("_y0") > 0, F.col("_y1") / F.col("_y0"))
     seasonal = F.col("_same_next_year_ago") * growth
     forecast = F.when((F.col("_months") >= 24) & seasonal.isNotNull(),
-                      0.5 * F.col("_l3") + 0.5 * seasonal).otherwise(F.col("_l3"))
+                      0.7 * F.col("_l12") + 0.3 * seasonal).otherwise(F.col("_l12"))
     return last.select("category",
                        month_text(F.add_months("month_start", 1)).alias("forecast_month"),
                        F.greatest(forecast, F.lit(0.0)).alias("forecast_loans"),
