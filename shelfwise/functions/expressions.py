@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.sources.schemas import WIDE_MONEY
 
 # Domain constants: 14-day loans, 5.00 fine per day late, two-year retention,
-# eras split at 2000 and 2010, and the reference "today" of the data set.
+# eras split at 2000 and 2010, and the fixed "today" of the data set.
 LOAN_DAYS = 14
 FINE_RATE = Decimal("5.00")
 RETENTION_YEARS = 2

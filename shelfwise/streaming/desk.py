@@ -31,29 +31,17 @@ REPLAY_STATE = T.StructType([T.StructField("book_ids", T.ArrayType(T.LongType())
                              T.StructField("stocks", T.ArrayType(T.LongType()))])
 
 
-def replay_batch(stock: int, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectorised replay of one book's events (in seq order) from ``stock``.
-
-    Returns (granted, stock after each event), using the same prefix-sum
-    identity as the batch replay: S = stock + running sum of steps; stock
-    after = S - min(0, running min of S); an issue is refused exactly when S
-    falls below min(0, every earlier S).
-    """
-    steps = np.where(kinds == RETURN, 1, -1).astype(np.int64)
-    s = stock + np.cumsum(steps)
-    run_min = np.minimum.accumulate(np.minimum(s, 0))
-    prev_min = np.minimum(np.concatenate(([0], run_min[:-1])), 0)
-    granted = (kinds == RETURN) | (s >= prev_min)
-    return granted, s - np.minimum(run_min, 0)
-
-
 def replay_books(pdf: pd.DataFrame, stock: dict) -> pd.DataFrame:
     """Replay several books' events at once (``pdf``: seq, book_id, kind, _x0).
 
     ``stock`` maps book_id to the stock carried from earlier batches and is
-    updated in place; books not in it start from ``_x0``.  Group-wise cumsum,
-    cummin and shift apply :func:`replay_batch`'s identity to every book in
-    one vectorised pass.
+    updated in place; books not in it start from ``_x0``.
+
+    The batch replay's identity, per book: S = opening stock + running sum of
+    steps (+1 return, -1 issue); stock after = S - min(0, running min of S);
+    an issue is refused exactly when S falls below min(0, every earlier S).
+    Group-wise cumsum, cummin and shift apply it to every book in one
+    vectorised pass.
     """
     pdf = pdf.sort_values(["book_id", "seq"], kind="stable").reset_index(drop=True)
     book = pdf["book_id"]

@@ -14,7 +14,7 @@ from shelfwise.plans import upkeep as upkeep_jobs
 from shelfwise.streaming import feeds
 
 from conftest import sf
-from oracle import assert_same
+from sql_check import assert_same
 
 CASES = [
     (report_jobs.calculate_fines, FI.CALCULATE_FINES_SQL),

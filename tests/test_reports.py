@@ -8,7 +8,7 @@ from shelfwise.operators import reports as R
 from shelfwise.plans import reports as jobs
 
 from conftest import sf
-from oracle import assert_same
+from sql_check import assert_same
 
 CASES = [
     ("search_books", R.SEARCH_BOOKS_SQL),

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +14,7 @@ from shelfwise.plans import upkeep as jobs
 from shelfwise.sources.tables import SchemaMismatch, read_table, read_written
 
 from conftest import sf
-from oracle import duck_rows
+from sql_check import duck_rows
 
 
 def test_load_library_tables_counts_and_replaces(spark, scratch):
