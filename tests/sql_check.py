@@ -25,7 +25,7 @@ def duck_rows(sql: str, location: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def normalise(v):
     if isinstance(v, float):
         return ("f", round(v, 6)) if not math.isnan(v) else ("nan",)
     if isinstance(v, Decimal):
@@ -43,8 +43,8 @@ def assert_same(df, sql: str, location: str, ordered: bool = False) -> int:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(sql, location)
     assert s_cols == d_cols, (s_cols, d_cols)
-    s = [tuple(_norm(v) for v in r) for r in s_rows]
-    d = [tuple(_norm(v) for v in r) for r in d_rows]
+    s = [tuple(normalise(v) for v in r) for r in s_rows]
+    d = [tuple(normalise(v) for v in r) for r in d_rows]
     if ordered:
         assert s == d
     else:
