@@ -3,6 +3,8 @@
 * ``overdue_by_membership_type``: the overdue backlog per membership type.
 * ``member_category_affinity``: each member's borrowing profile by category.
 * ``book_turnover``: how hard each copy of a book works over the last year.
+* ``overdue_aging``: open overdue loans and fines owed by how long they are overdue.
+* ``desk_activity_by_hour``: desk issues and returns per hour of the day.
 """
 
 from __future__ import annotations
@@ -103,3 +105,52 @@ def book_turnover(books: DataFrame, loans: DataFrame, as_of: dt.date | str | Non
             .select("book_id", "title", "total_copies", n.alias("loans_last_year"),
                     F.when(F.col("total_copies") > 0, n / F.col("total_copies"))
                     .cast("double").alias("loans_per_copy")))
+
+
+# Age bands of open overdue loans, in days past due: lower bound, label.
+AGE_BANDS = [(1, "1-30"), (31, "31-90"), (91, "91-365"), (366, "over 365")]
+
+OVERDUE_AGING_SQL = """
+WITH o AS (
+  SELECT date_diff('day', due_date, DATE '2025-07-01') AS days
+  FROM loans WHERE return_date IS NULL AND due_date < DATE '2025-07-01')
+SELECT CASE WHEN days <= 30 THEN '1-30' WHEN days <= 90 THEN '31-90'
+            WHEN days <= 365 THEN '91-365' ELSE 'over 365' END AS age_band,
+       count(*) AS open_loans,
+       CAST(sum(days * 5.00) AS DECIMAL(22,2)) AS fines_owed
+FROM o GROUP BY 1
+"""
+
+
+def overdue_aging(loans: DataFrame, as_of: dt.date | str | None = None,
+                  rate: Decimal = FINE_RATE) -> DataFrame:
+    """Open loans past due on ``as_of``, whatever their status, per age band
+    of days overdue (1-30, 31-90, 91-365, over 365), with the fines owed."""
+    today = F.lit(as_date(as_of))
+    days = F.datediff(today, F.col("due_date"))
+    band = None
+    for (_, label), (next_lo, _) in zip(AGE_BANDS, AGE_BANDS[1:]):
+        cond = days < next_lo
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    band = band.otherwise(F.lit(AGE_BANDS[-1][1]))
+    return (loans.filter(F.col("return_date").isNull() & (F.col("due_date") < today))
+            .groupBy(band.alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("open_loans"),
+                 F.sum(fine_for_days(days, rate)).cast("decimal(22,2)").alias("fines_owed")))
+
+
+DESK_ACTIVITY_BY_HOUR_SQL = """
+SELECT CAST(hour(timezone('UTC', event_time)) AS INTEGER) AS hour, kind, count(*) AS events
+FROM (SELECT DISTINCT * FROM stock_events)
+WHERE kind IN ('issue', 'return')
+GROUP BY 1, 2
+"""
+
+
+def desk_activity_by_hour(events: DataFrame) -> DataFrame:
+    """Desk issues and returns per UTC hour of the day, each event counted once,
+    to plan desk staffing."""
+    hour = F.floor(F.pmod(F.unix_micros("event_time"), F.lit(86_400_000_000)) / 3_600_000_000)
+    return (events.dropDuplicates(["seq"]).filter(F.col("kind").isin("issue", "return"))
+            .groupBy(hour.cast("int").alias("hour"), "kind")
+            .agg(F.count(F.lit(1)).alias("events")))

@@ -239,3 +239,11 @@ def member_category_affinity(spark, location):
 
 def book_turnover(spark, location, as_of=None, days: int = 365):
     return I.book_turnover(*_t(spark, location, "books", "loans"), as_of=as_of, days=days)
+
+
+def overdue_aging(spark, location, as_of=None):
+    return I.overdue_aging(*_t(spark, location, "loans"), as_of=as_of)
+
+
+def desk_activity_by_hour(spark, location):
+    return I.desk_activity_by_hour(*_t(spark, location, "stock_events"))

@@ -45,6 +45,8 @@ CASES = [
     ("overdue_by_membership_type", I.OVERDUE_BY_MEMBERSHIP_TYPE_SQL),
     ("member_category_affinity", I.MEMBER_CATEGORY_AFFINITY_SQL),
     ("book_turnover", I.BOOK_TURNOVER_SQL),
+    ("overdue_aging", I.OVERDUE_AGING_SQL),
+    ("desk_activity_by_hour", I.DESK_ACTIVITY_BY_HOUR_SQL),
 ]
 
 ORDERED = {"book_loan_counts", "least_borrowed_books", "category_share", "top_books",
