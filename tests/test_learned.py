@@ -160,3 +160,11 @@ def test_short_lists_are_filled_with_unborrowed_books(spark):
         by_member.setdefault(r.member_id, []).append((r.rank, r.book_id))
     assert sorted(by_member[1]) == [(1, 4), (2, 5), (3, 6)]
     assert sorted(by_member[2]) == [(1, 4), (2, 5), (3, 6)]
+
+
+def test_components_without_broadcast_match_union_find(spark):
+    location = sf("odd")
+    members, loans, books = (read_table(spark, location, t) for t in ("members", "loans", "books"))
+    got = {r.member_id: r.component_id
+           for r in member_interest_components(members, loans, books, broadcast_rows=0).collect()}
+    assert got == union_find_components(location)
