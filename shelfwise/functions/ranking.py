@@ -28,6 +28,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str],
         *[F.col(f"_l.{c}") for c in left.columns], *right_rest)
 
 
+# Tables up to this many rows (small key and value columns) are broadcast when
+# their size has been counted; larger ones are joined by shuffle.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` materialised in the checkpoint folder and hinted for broadcast
+    when it has at most ``max_rows`` rows; otherwise returned for a shuffle
+    join (where adaptive execution splits skewed partitions).
+
+    Use it for per-key summaries (one row per book or member) joined back to
+    a fact table whose keys are skewed: the broadcast keeps a hot key from
+    landing in one task, and the count proves the broadcast's size.
+    """
+    fixed = cut_lineage(df)
+    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+
+
 def salted_top_n(df: DataFrame, group_cols: list[str], order: list[Column],
                  limit: Column | int, salt_from: list[str], buckets: int = 64,
                  rank_col: str = "_rank") -> DataFrame:

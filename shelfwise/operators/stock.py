@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.expressions import (
     ISSUE, LOAN_DAYS, MSG_COULD_NOT_ISSUE, MSG_ISSUED_PREFIX, MSG_NO_STOCK_RECORD,
     MSG_NOT_AVAILABLE, PENDING, RETURN, RETURNED, as_date, distinct_keys, one_per_key)
-from shelfwise.functions.ranking import number_in_order, salted_top_n
+from shelfwise.functions.ranking import broadcast_if_small, number_in_order, salted_top_n
 from shelfwise.operators.feed import updates
 
 # --------------------------------------------------------------------------
@@ -206,7 +206,7 @@ def classify_requests(books: DataFrame, members: DataFrame, requests: DataFrame,
     last = grants.groupBy("book_id").agg(F.count(F.lit(1)).alias("_granted"),
                                          F.max("request_seq").alias("_last_grant"),
                                          F.max("_stock").alias("_s"))
-    req = req.join(last, "book_id", "left")
+    req = req.join(broadcast_if_small(last), "book_id", "left")
     used_up = (F.col("_granted") == F.col("_s")) & (F.col("request_seq") > F.col("_last_grant"))
     reason = (F.when(F.col("book_id").isNull() | F.col("_book_ok").isNull(), F.lit("unknown_book"))
               .when(F.col("_stock").isNull(), F.lit("unknown_stock"))
