@@ -142,3 +142,18 @@ def test_duration_quantiles_have_the_right_rank(spark, folder):
             at_or_below = sum(x <= v for x in values) / n
             assert v in values
             assert below - 0.01 <= q <= at_or_below + 0.01
+
+
+def test_create_like_and_append_round_trip(spark, scratch):
+    from shelfwise.sources.tables import append, create_like
+    loans = read_table(spark, sf("odd"), "loans")
+    create_like(loans, scratch, "loan_archive")
+    create_like(loans.limit(5), scratch, "loan_archive")  # already there: left as it is
+    assert read_written(spark, scratch, "loan_archive").isEmpty()
+    part = loans.filter(F.col("transaction_id") % 7 == 0)
+    append(loans, scratch, "loan_archive")
+    append(part, scratch, "loan_archive")
+    back = read_written(spark, scratch, "loan_archive")
+    both = loans.unionByName(part)
+    assert back.schema == loans.schema
+    assert back.exceptAll(both).isEmpty() and both.exceptAll(back).isEmpty()
