@@ -170,3 +170,21 @@ def test_high_fine_members_ignore_null_types_and_totals(spark):
                              (3, 3, 1, None, None, None, "50.00", None),
                              (4, 4, 1, None, None, None, None, None)])
     assert [r.member_id for r in R.high_fine_members(members, loans).collect()] == [1]
+
+
+def test_search_folds_case_but_not_accents_or_spaces(spark):
+    # Made-up titles and authors.
+    decomposed = "Zoé Härbour"
+    books = load_rows(spark, "books", [
+        (1, "The ÄRBOUR Lights", "Zoé Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (2, "the ärbour lights", "ZOÉ SMITH", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (3, "Ärbour", "Zoé Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (4, decomposed, "Zoé Smith ", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (5, None, "Zoé Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+    ])
+    assert ids(R.search_books(books, "zoé smith", "ärbour"), "book_id") == [1, 2]
+    assert ids(R.search_books(books, "Zoé Smith", "ÄRBOUR", ignore_case=False), "book_id") == [1]
+
+
+def ids(df, col):
+    return sorted(r[col] for r in df.collect())
