@@ -173,17 +173,22 @@ def test_high_fine_members_ignore_null_types_and_totals(spark):
 
 
 def test_search_folds_case_but_not_accents_or_spaces(spark):
-    # Made-up titles and authors.
-    decomposed = "Zoé Härbour"
+    # Made-up titles and authors; accents spelled out as code points.
+    zoe, zoe_decomposed = "Zo\u00e9", "Zoe\u0301"
     books = load_rows(spark, "books", [
-        (1, "The ÄRBOUR Lights", "Zoé Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
-        (2, "the ärbour lights", "ZOÉ SMITH", None, D(2000, 1, 1), None, None, 1, 1, None),
-        (3, "Ärbour", "Zoé Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
-        (4, decomposed, "Zoé Smith ", None, D(2000, 1, 1), None, None, 1, 1, None),
-        (5, None, "Zoé Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (1, "The \u00c4RBOUR Lights", f"{zoe} Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (2, "the \u00e4rbour lights", "ZO\u00c9 SMITH", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (3, "\u00c4rbour", f"{zoe_decomposed} Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (4, "Ha\u0308rbour", f"{zoe} Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (5, "\u00c4rbour", f"{zoe} Smith ", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (6, None, f"{zoe} Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
+        (7, "Arbour", f"{zoe} Smith", None, D(2000, 1, 1), None, None, 1, 1, None),
     ])
-    assert ids(R.search_books(books, "zoé smith", "ärbour"), "book_id") == [1, 2]
-    assert ids(R.search_books(books, "Zoé Smith", "ÄRBOUR", ignore_case=False), "book_id") == [1]
+    # 3: decomposed accent in the author; 4: decomposed umlaut in the title;
+    # 5: trailing space; 6: NULL title; 7: no umlaut.
+    assert ids(R.search_books(books, f"{zoe.lower()} smith", "\u00e4rbour"), "book_id") == [1, 2]
+    assert ids(R.search_books(books, f"{zoe} Smith", "\u00c4RBOUR", ignore_case=False),
+               "book_id") == [1]
 
 
 def ids(df, col):
