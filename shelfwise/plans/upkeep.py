@@ -34,6 +34,17 @@ def _out(spark: SparkSession, output: str | None, job: str) -> str:
 
 BASE_TABLES = ("books", "members", "loans")
 
+LOAD_LIBRARY_TABLES_SQL = """
+SELECT 'books' AS table_name, count(*) AS row_count FROM books
+UNION ALL SELECT 'members', count(*) FROM members
+UNION ALL SELECT 'loans', count(*) FROM loans
+"""
+
+WRITE_CLUSTERED_TABLES_SQL = """
+SELECT transaction_id, member_id, book_id, issue_date, due_date, return_date, fine_amount, status
+FROM loans
+"""
+
 
 def load_library_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Read the raw books, members and loans exports with their declared

@@ -34,6 +34,8 @@ CASES = [
     (upkeep_jobs.archive_loans, U.ARCHIVE_LOANS_SQL),
     (upkeep_jobs.merge_status_updates, U.MERGE_STATUS_UPDATES_SQL),
     (upkeep_jobs.apply_returns, ST.APPLY_RETURNS_SQL),
+    (upkeep_jobs.load_library_tables, upkeep_jobs.LOAD_LIBRARY_TABLES_SQL),
+    (upkeep_jobs.write_clustered_tables, upkeep_jobs.WRITE_CLUSTERED_TABLES_SQL),
 ]
 
 
