@@ -122,3 +122,49 @@ def test_batch_and_stream_issue_agree_on_sf001(spark, scratch):
     batch = batch_jobs.issue_books(spark, loc, output=os.path.join(scratch, "b"))
     stream = desk.issue_books(spark, loc, loc, os.path.join(scratch, "s"))
     assert batch.exceptAll(stream).isEmpty() and stream.exceptAll(batch).isEmpty()
+
+
+class Crash(RuntimeError):
+    pass
+
+
+def _crash_once_after(module, monkeypatch, folder, epoch):
+    """Make ``module.write_epoch`` fail right after writing ``folder`` for
+    ``epoch`` the first time, as if the driver died between two writes."""
+    real = module.write_epoch
+    state = {"done": False}
+
+    def flaky(df, base, epoch_id):
+        real(df, base, epoch_id)
+        if not state["done"] and epoch_id == epoch and base.endswith(folder):
+            state["done"] = True
+            raise Crash("simulated stop between writes")
+
+    monkeypatch.setattr(module, "write_epoch", flaky)
+
+
+def test_issue_stream_survives_a_stop_between_writes(spark, dirs, monkeypatch):
+    landing, output = dirs
+    loc = sf("odd")
+    land(loc, "issue_requests", landing, PARTS, "request_seq")
+    _crash_once_after(desk, monkeypatch, "/issued", 1)
+    with pytest.raises(Exception):
+        desk.issue_books(spark, landing, loc, output, max_files_per_trigger=1)
+    got = desk.issue_books(spark, landing, loc, output, max_files_per_trigger=1)
+    expected, _ = models.issue_model(loc)
+    rows = got.collect()
+    assert len(rows) == len(expected)
+    assert {r.request_seq: (r.reason, r.transaction_id) for r in rows} == expected
+
+
+def test_register_stream_survives_a_stop_between_writes(spark, dirs, monkeypatch):
+    landing, output = dirs
+    loc = sf("odd")
+    land(loc, "member_applications", landing, PARTS, "request_seq")
+    _crash_once_after(members, monkeypatch, "/members", 2)
+    with pytest.raises(Exception):
+        members.register_members(spark, landing, loc, output, max_files_per_trigger=1)
+    got = members.register_members(spark, landing, loc, output, max_files_per_trigger=1)
+    rows = got.collect()
+    assert len(rows) == len({r.request_seq for r in rows})
+    assert {r.request_seq: r.accepted for r in rows} == models.register_model(loc)
