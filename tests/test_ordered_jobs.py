@@ -106,3 +106,29 @@ def test_archive_rerun_moves_nothing(spark, scratch):
     moved = archive.exceptAll(old)
     assert live.unionByName(moved).exceptAll(loans).isEmpty()
     assert loans.exceptAll(live.unionByName(moved)).isEmpty()
+
+
+def test_archive_rerun_after_a_stop_between_writes(spark, scratch, monkeypatch):
+    location = sf("odd")
+    real = jobs.write_table
+    state = {"stopped": False}
+
+    def stop_after_archive(df, out, table, *args, **kw):
+        path = real(df, out, table, *args, **kw)
+        if table == "loan_archive" and not state["stopped"]:
+            state["stopped"] = True
+            raise RuntimeError("simulated stop between the two writes")
+        return path
+
+    monkeypatch.setattr(jobs, "write_table", stop_after_archive)
+    with pytest.raises(RuntimeError):
+        jobs.archive_loans(spark, location, output=scratch)
+    archive = jobs.archive_loans(spark, location, output=scratch)
+    live = read_written(spark, scratch, "loans")
+    loans = read_table(spark, location, "loans")
+    old = read_table(spark, location, "loan_archive")
+    moved = archive.exceptAll(old)
+    assert archive.count() == old.count() + moved.count()
+    assert live.unionByName(moved).exceptAll(loans).isEmpty()
+    assert loans.exceptAll(live.unionByName(moved)).isEmpty()
+    assert moved.count() > 0
