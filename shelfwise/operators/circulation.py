@@ -83,9 +83,12 @@ def duration_histogram(books: DataFrame, loans: DataFrame) -> DataFrame:
 def approx_loan_duration_quantiles(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Median and 90th percentile of days out per category.
 
-    Read off the (category, days) histogram: the answer is the smallest days
-    value whose cumulative share reaches the quantile, so it is exact (well
-    inside any rank tolerance) and costs one small window per category.
+    Read off the (category, days) histogram, so the answers are exact values
+    of the data and cost one small window per category.  For quantile q the
+    answer is the days value whose share of values at or below it is closest
+    to q, when that share is within 0.01 of q; with heavy ties no value may
+    come that close, and the answer is then the smallest value whose share
+    reaches q (so q lies between the shares below and at or below it).
     """
     hist = duration_histogram(books, loans)
     w_all = Window.partitionBy("category")
@@ -93,11 +96,15 @@ def approx_loan_duration_quantiles(books: DataFrame, loans: DataFrame) -> DataFr
     hist = (hist.withColumn("_total", F.sum("n").over(w_all))
             .withColumn("_cum", F.sum("n").over(w_cum)))
 
-    def first_reaching(num: int, den: int) -> F.Column:
-        # cumulative share >= num/den, in integers
-        return F.min(F.when(F.col("_cum") * den >= F.col("_total") * num, F.col("days")))
+    def quantile(num: int, den: int) -> F.Column:
+        # shares compared in integers: |cum / total - num / den| * 100 * den
+        gap = F.abs(F.col("_cum") * 100 * den - F.col("_total") * 100 * num)
+        close = F.min_by(F.col("days"), F.struct(gap, F.col("days")))
+        close = F.when(F.min(gap) <= F.max("_total") * den, close)
+        reaching = F.min(F.when(F.col("_cum") * den >= F.col("_total") * num, F.col("days")))
+        return F.coalesce(close, reaching)
 
     return (hist.groupBy("category")
             .agg(F.max("_total").cast("long").alias("returned_loans"),
-                 first_reaching(1, 2).cast("int").alias("p50_days"),
-                 first_reaching(9, 10).cast("int").alias("p90_days")))
+                 quantile(1, 2).cast("int").alias("p50_days"),
+                 quantile(9, 10).cast("int").alias("p90_days")))

@@ -137,11 +137,13 @@ def test_duration_quantiles_have_the_right_rank(spark, folder):
     for c, values in by_cat.items():
         n = len(values)
         assert got[c].returned_loans == n
+        shares = {x: sum(y <= x for y in values) / n for x in set(values)}
         for q, v in ((0.5, got[c].p50_days), (0.9, got[c].p90_days)):
             below = sum(x < v for x in values) / n
-            at_or_below = sum(x <= v for x in values) / n
             assert v in values
-            assert below - 0.01 <= q <= at_or_below + 0.01
+            assert below - 0.01 <= q <= shares[v] + 0.01
+            if any(abs(s - q) <= 0.01 for s in shares.values()):
+                assert abs(shares[v] - q) <= 0.01 + 1e-12
 
 
 def test_create_like_and_append_round_trip(spark, scratch):
