@@ -5,6 +5,7 @@
 * ``book_turnover``: how hard each copy of a book works over the last year.
 * ``overdue_aging``: open overdue loans and fines owed by how long they are overdue.
 * ``desk_activity_by_hour``: desk issues and returns per hour of the day.
+* ``member_retention``: how many members still borrow one and two years after joining.
 """
 
 from __future__ import annotations
@@ -154,3 +155,48 @@ def desk_activity_by_hour(events: DataFrame) -> DataFrame:
     return (events.dropDuplicates(["seq"]).filter(F.col("kind").isin("issue", "return"))
             .groupBy(hour.cast("int").alias("hour"), "kind")
             .agg(F.count(F.lit(1)).alias("events")))
+
+
+MEMBER_RETENTION_SQL = """
+WITH y AS (
+  SELECT DISTINCT member_id, year(issue_date) AS y FROM (
+    SELECT member_id, issue_date FROM loans UNION ALL
+    SELECT member_id, issue_date FROM loan_archive)
+  WHERE member_id IS NOT NULL AND issue_date IS NOT NULL),
+c AS (SELECT member_id, year(membership_date) AS cohort FROM members
+      WHERE membership_date IS NOT NULL)
+SELECT CAST(c.cohort AS INTEGER) AS cohort_year, count(DISTINCT c.member_id) AS members,
+       count(DISTINCT CASE WHEN y.y = c.cohort + 1 THEN c.member_id END) AS active_year_1,
+       count(DISTINCT CASE WHEN y.y = c.cohort + 2 THEN c.member_id END) AS active_year_2,
+       count(DISTINCT CASE WHEN y.y = c.cohort + 1 THEN c.member_id END)
+         / count(DISTINCT c.member_id) AS retention_year_1,
+       count(DISTINCT CASE WHEN y.y = c.cohort + 2 THEN c.member_id END)
+         / count(DISTINCT c.member_id) AS retention_year_2
+FROM c LEFT JOIN y ON y.member_id = c.member_id
+GROUP BY c.cohort
+"""
+
+
+def member_retention(members: DataFrame, loans: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per year of joining: the members who joined, how many borrowed (live or
+    archived loans) in the first and second calendar year after, and those
+    shares.  Borrowing years are deduplicated per member before the join, so
+    an account with thousands of loans adds one row per year."""
+    years = (loans.select("member_id", "issue_date")
+             .unionByName(archive.select("member_id", "issue_date"))
+             .filter(F.col("member_id").isNotNull() & F.col("issue_date").isNotNull())
+             .select("member_id", F.year("issue_date").alias("_y")).distinct())
+    cohort = (members.filter(F.col("membership_date").isNotNull())
+              .select("member_id", F.year("membership_date").alias("cohort_year")))
+    flags = (years.join(cohort, "member_id")
+             .groupBy("member_id")
+             .agg(F.max((F.col("_y") == F.col("cohort_year") + 1).cast("int")).alias("_a1"),
+                  F.max((F.col("_y") == F.col("cohort_year") + 2).cast("int")).alias("_a2")))
+    per = cohort.join(flags, "member_id", "left")
+    out = (per.groupBy("cohort_year")
+           .agg(F.count(F.lit(1)).alias("members"),
+                F.coalesce(F.sum("_a1"), F.lit(0)).cast("long").alias("active_year_1"),
+                F.coalesce(F.sum("_a2"), F.lit(0)).cast("long").alias("active_year_2")))
+    return out.select("cohort_year", "members", "active_year_1", "active_year_2",
+                      (F.col("active_year_1") / F.col("members")).alias("retention_year_1"),
+                      (F.col("active_year_2") / F.col("members")).alias("retention_year_2"))

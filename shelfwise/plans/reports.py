@@ -247,3 +247,7 @@ def overdue_aging(spark, location, as_of=None):
 
 def desk_activity_by_hour(spark, location):
     return I.desk_activity_by_hour(*_t(spark, location, "stock_events"))
+
+
+def member_retention(spark, location):
+    return I.member_retention(*_t(spark, location, "members", "loans", "loan_archive"))

@@ -47,6 +47,7 @@ CASES = [
     ("book_turnover", I.BOOK_TURNOVER_SQL),
     ("overdue_aging", I.OVERDUE_AGING_SQL),
     ("desk_activity_by_hour", I.DESK_ACTIVITY_BY_HOUR_SQL),
+    ("member_retention", I.MEMBER_RETENTION_SQL),
 ]
 
 ORDERED = {"book_loan_counts", "least_borrowed_books", "category_share", "top_books",
