@@ -120,3 +120,49 @@ def test_recompute_fines_is_idempotent(spark, days):
         d, f = days[r.transaction_id]
         expected = 5 * d if d > 0 else (None if f is None else float(f))
         assert (None if r.fine_amount is None else float(r.fine_amount)) == expected
+
+
+loan_keys = st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(1, 6),
+                               st.sampled_from([None, 0, 1, 2])), max_size=25)
+
+
+@SETTINGS
+@given(rows=loan_keys)
+def test_previous_loan_dates_equal_sort_and_lag(spark, rows):
+    from shelfwise.operators.reports import previous_loan_dates
+    loans = load_rows(spark, "loans", [
+        (tid, member, 1, None if day is None else D + dt.timedelta(days=day), None, None, None, None)
+        for member, tid, day in rows])
+    got = sorted((r.member_id or 0, r.transaction_id, r.issue_date or D, r.previous_transaction_date or D)
+                 for r in previous_loan_dates(loans).collect())
+    want = []
+    groups = {}
+    for member, tid, day in rows:
+        groups.setdefault(member, []).append((day, tid))
+    for member, items in groups.items():
+        items.sort(key=lambda x: (x[0] is not None, x[0] or 0, x[1]))
+        prev = None
+        for i, (day, tid) in enumerate(items):
+            date = None if day is None else D + dt.timedelta(days=day)
+            want.append((member or 0, tid, date or D, (prev if i else None) or D))
+            prev = date
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from([None, "a", "b"]), st.integers(0, 3)),
+                     min_size=1, max_size=30))
+def test_position_in_group_equals_sorting(spark, rows):
+    from shelfwise.functions.ranking import count_ahead, position_in_group
+    df = spark.createDataFrame([(i * 3 + 1, g, s) for i, (g, s) in enumerate(rows)],
+                               "row_id long, grp string, score long")
+    got = {r.row_id: r._position for r in
+           position_in_group(df, ["grp"], "score", "row_id", block_bits=1).collect()}
+    ahead = {r.row_id: r._ahead for r in count_ahead(df, ["grp"], "score").collect()}
+    want, want_ahead = {}, {}
+    for g in {g for g, _ in rows}:
+        members = sorted(((-s, i * 3 + 1) for i, (gg, s) in enumerate(rows) if gg == g))
+        for pos, (neg, rid) in enumerate(members):
+            want[rid] = pos
+            want_ahead[rid] = sum(1 for n2, _ in members if n2 < neg)
+    assert got == want and ahead == want_ahead
