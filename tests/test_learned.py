@@ -168,3 +168,12 @@ def test_components_without_broadcast_match_union_find(spark):
     got = {r.member_id: r.component_id
            for r in member_interest_components(members, loans, books, broadcast_rows=0).collect()}
     assert got == union_find_components(location)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_components_match_recursive_sql(spark, folder):
+    from shelfwise.operators.communities import MEMBER_INTEREST_COMPONENTS_SQL
+    from sql_check import assert_same
+    location = sf(folder)
+    assert_same(jobs.member_interest_components(spark, location), MEMBER_INTEREST_COMPONENTS_SQL,
+                location)
