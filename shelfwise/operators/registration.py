@@ -28,6 +28,31 @@ from shelfwise.sources.tables import cut_lineage
 
 KEYS = ["_k_id", "_k_email", "_k_phone"]
 
+# One application at a time in request_seq order, carrying the taken ids,
+# emails and phones as lists: the plain sequential statement of the rule.
+REGISTER_MEMBERS_SQL = """
+WITH RECURSIVE a AS (
+  SELECT row_number() OVER (ORDER BY request_seq) AS i, request_seq, member_id,
+         lower(email) AS e, phone AS p
+  FROM member_applications),
+s(i, request_seq, accepted, ids, emails, phones) AS (
+  SELECT 0, CAST(NULL AS BIGINT), CAST(NULL AS BOOLEAN),
+         coalesce((SELECT list(member_id) FROM members WHERE member_id IS NOT NULL), []),
+         coalesce((SELECT list(lower(email)) FROM members WHERE email IS NOT NULL), []),
+         coalesce((SELECT list(phone) FROM members WHERE phone IS NOT NULL), [])
+  UNION ALL
+  SELECT a.i, a.request_seq, t.ok,
+         CASE WHEN t.ok AND a.member_id IS NOT NULL THEN list_append(s.ids, a.member_id) ELSE s.ids END,
+         CASE WHEN t.ok AND a.e IS NOT NULL THEN list_append(s.emails, a.e) ELSE s.emails END,
+         CASE WHEN t.ok AND a.p IS NOT NULL THEN list_append(s.phones, a.p) ELSE s.phones END
+  FROM s JOIN a ON a.i = s.i + 1,
+       LATERAL (SELECT NOT (coalesce(list_contains(s.ids, a.member_id), false)
+                            OR coalesce(list_contains(s.emails, a.e), false)
+                            OR coalesce(list_contains(s.phones, a.p), false)) AS ok) t)
+SELECT a.request_seq, a.member_id, s.accepted
+FROM s JOIN a ON a.request_seq = s.request_seq
+"""
+
 
 def _keyed(df: DataFrame) -> DataFrame:
     return df.select(F.col("member_id").alias("_k_id"), F.lower("email").alias("_k_email"),

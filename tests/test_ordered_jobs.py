@@ -132,3 +132,11 @@ def test_archive_rerun_after_a_stop_between_writes(spark, scratch, monkeypatch):
     assert live.unionByName(moved).exceptAll(loans).isEmpty()
     assert loans.exceptAll(live.unionByName(moved)).isEmpty()
     assert moved.count() > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_register_members_matches_sequential_sql(spark, folder, scratch):
+    from sql_check import assert_same
+    location = sf(folder)
+    assert_same(jobs.register_members(spark, location, output=scratch), REG.REGISTER_MEMBERS_SQL,
+                location)
