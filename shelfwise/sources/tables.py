@@ -66,7 +66,9 @@ def read_table(spark: SparkSession, location: str, table: str,
     schema = declared_schema(table)
     if validate:
         check_file_schema(spark, path, schema)
-    df = spark.read.schema(schema).parquet(path)
+    # Folder partition columns are appended even to a declared schema; keep
+    # exactly the declared columns so every reader sees the same shape.
+    df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return df.select(*columns) if columns else df
 
 

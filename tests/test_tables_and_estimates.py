@@ -159,3 +159,12 @@ def test_create_like_and_append_round_trip(spark, scratch):
     both = loans.unionByName(part)
     assert back.schema == loans.schema
     assert back.exceptAll(both).isEmpty() and both.exceptAll(back).isEmpty()
+
+
+def test_read_table_keeps_declared_columns_of_partitioned_folders(spark, scratch):
+    loans = read_table(spark, sf("odd"), "loans")
+    (loans.withColumn("issue_year", F.year("issue_date"))
+     .write.partitionBy("issue_year").parquet(f"{scratch}/loans.parquet"))
+    back = read_table(spark, scratch, "loans")
+    assert back.columns == loans.columns
+    assert back.exceptAll(loans).isEmpty() and loans.exceptAll(back).isEmpty()
