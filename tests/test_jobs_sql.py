@@ -6,6 +6,7 @@ from shelfwise.operators import circulation as C
 from shelfwise.operators import feed as FD
 from shelfwise.operators import fines as FI
 from shelfwise.operators import quality as Q
+from shelfwise.operators import registration as REG
 from shelfwise.operators import stock as ST
 from shelfwise.operators import upkeep as U
 from shelfwise.plans import reports as report_jobs
@@ -85,6 +86,7 @@ STREAM_CASES = [
     (stream_jobs.stream_daily_circulation, feeds.DAILY_CIRCULATION_SQL),
     (stream_jobs.stream_replay_stock, ST.REPLAY_STOCK_SQL),
     (stream_jobs.stream_issue_books, ST.ISSUE_BOOKS_SQL),
+    (stream_jobs.stream_register_members, REG.REGISTER_MEMBERS_SQL),
 ]
 
 
