@@ -76,5 +76,6 @@ def pattern_places(text: Column, pattern: Column | str) -> Column:
     ``before`` (the text since the previous match), ``found`` and ``after`` (up to the next)."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    return F.transform(F.arrays_zip(found.alias("m"), gaps.alias("g"), F.slice(gaps, 2, F.size(gaps)).alias("n")),
+    before, after = F.slice(gaps, F.lit(1), F.size(found)), F.slice(gaps, F.lit(2), F.size(found))
+    return F.transform(F.arrays_zip(found.alias("m"), before.alias("g"), after.alias("n")),
                        lambda x: F.struct(x["g"].alias("before"), x["m"].alias("found"), x["n"].alias("after")))

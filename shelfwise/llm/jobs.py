@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import license_scan, line_dedup
+from shelfwise.llm import license_scan, line_dedup, personal_data
 from shelfwise.llm.common import read_documents
 
 
@@ -24,3 +24,11 @@ def shared_lines(spark: SparkSession, location: str) -> DataFrame:
 def licenses(spark: SparkSession, location: str) -> DataFrame:
     """License phrases and labels found in every document."""
     return license_scan.scan_licenses(read_documents(spark, location))
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Personal data in every document: counts per fixed kind, the SHA-256 of
+    their spans, and all spans with the learned identifiers."""
+    found = personal_data.personal_data(read_documents(spark, location))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")
