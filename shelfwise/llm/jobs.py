@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import license_scan, line_dedup, personal_data
+from shelfwise.llm import license_scan, line_dedup, personal_data, pieces, token_lengths
 from shelfwise.llm.common import read_documents
 
 
@@ -32,3 +32,17 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
     found = personal_data.personal_data(read_documents(spark, location))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def token_lengths_by_limit(spark: SparkSession, location: str) -> DataFrame:
+    """Documents and tokens within and beyond every context limit."""
+    histogram = token_lengths.length_histogram(read_documents(spark, location), pieces.read_model())
+    return token_lengths.context_limits(histogram)
+
+
+def piece_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Every document encoded and decoded again: its number of ids and the SHA-256 of ids and text."""
+    docs = read_documents(spark, location).select("doc_id", "text")
+    coded = pieces.encode_documents(docs, pieces.read_model(), decode=True)
+    return coded.select("doc_id", (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("piece_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
