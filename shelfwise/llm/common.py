@@ -1,11 +1,11 @@
-"""What the document operators share: reading texts, row keys and shared scratch tables."""
+"""What the document operators share: reading texts, row keys and finding patterns."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.tables import new_output_location, table_path
+from shelfwise.sources.tables import table_path
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -47,30 +47,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
-def scratch_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for intermediate tables, in the cluster's shared folder.
-
-    It is deleted when the driver's JVM ends.
-    """
-    folder = new_output_location(spark, job)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return folder
-
-
-def materialise(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once as a shared Parquet table and go on from that table.
-
-    Later steps then survive lost executors without repeating what came before.
-    """
-    folder = scratch_folder(df.sparkSession, job)
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def pattern_places(text: Column, pattern: Column | str) -> Column:
     """All leftmost, non-overlapping matches of a regular expression, one struct each:
     ``before`` (the text since the previous match), ``found`` and ``after`` (up to the next)."""

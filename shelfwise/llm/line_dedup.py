@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import ROW_KEY, SPACES, join_on_row_key, lower_ascii, materialise, with_row_key
+from shelfwise.llm.common import ROW_KEY, SPACES, join_on_row_key, lower_ascii, with_row_key
+from shelfwise.sources.tables import materialise
 
 _LINE = ["_h1", "_h2"]
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import ROW_KEY, join_on_row_key, lower_ascii, materialise, pattern_places, with_row_key
+from shelfwise.llm.common import ROW_KEY, join_on_row_key, lower_ascii, pattern_places, with_row_key
+from shelfwise.sources.tables import materialise
 
 KINDS = ["email", "ip", "card", "phone", "id"]
 
