@@ -9,8 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import license_scan, line_dedup, personal_data, pieces, token_lengths
-from shelfwise.llm.common import read_documents
+from shelfwise.llm import (
+    decontamination,
+    license_scan,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    pieces,
+    token_lengths,
+    toxicity,
+)
+from shelfwise.llm.common import fold, read_documents
+from shelfwise.sources.tables import table_path
 
 
 def shared_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -46,3 +56,25 @@ def piece_ids(spark: SparkSession, location: str) -> DataFrame:
     coded = pieces.encode_documents(docs, pieces.read_model(), decode=True)
     return coded.select("doc_id", (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("piece_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and similarity."""
+    benchmark = spark.read.parquet(table_path(location, "benchmark"))
+    return decontamination.benchmark_passages(read_documents(spark, location), benchmark).drop("_text_hash")
+
+
+def similar_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links to other texts."""
+    found = near_duplicates.similar_documents(read_documents(spark, location))
+    return found.select("doc_id", "class_id", "n_links", "text_id")
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    docs = read_documents(spark, location)
+    labels = spark.read.parquet(table_path(location, "labels"))
+    model = toxicity.fit(docs, labels.filter(fold("doc_id", 3) != 1))
+    scored = toxicity.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
