@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     decontamination,
+    language_model,
     license_scan,
     line_dedup,
     near_duplicates,
@@ -78,3 +79,9 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     scored = toxicity.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, location: str) -> DataFrame:
+    """log10 probabilities of every text under models of six sevenths of the documents."""
+    docs = read_documents(spark, location).select("doc_id", "text")
+    return language_model.score_documents(docs.withColumn("held_out", fold("doc_id", 7) == 2))
