@@ -17,11 +17,12 @@ from shelfwise.llm import (
     near_duplicates,
     personal_data,
     pieces,
+    quality,
     token_lengths,
     toxicity,
 )
 from shelfwise.llm.common import fold, read_documents
-from shelfwise.sources.tables import table_path
+from shelfwise.sources.tables import materialise, table_path
 
 
 def shared_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -85,3 +86,19 @@ def text_probabilities(spark: SparkSession, location: str) -> DataFrame:
     """log10 probabilities of every text under models of six sevenths of the documents."""
     docs = read_documents(spark, location).select("doc_id", "text")
     return language_model.score_documents(docs.withColumn("held_out", fold("doc_id", 7) == 2))
+
+
+def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Measures of every text, and whether it passes the fixed and the learned quality rules.
+
+    Too few words, or too many in repeated passages, fail any text; the other
+    rules take their cutoffs from the labels, per language.
+    """
+    docs = read_documents(spark, location).select("doc_id", "text", F.col("lang").alias("stratum"))
+    measured = materialise(quality.measures(docs), "text-measures")
+    labels = spark.read.parquet(table_path(location, "labels"))
+    # the labels tell nothing about texts that the fixed rules reject anyway
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    cutoffs = quality.choose_cutoffs(measured.filter(~failed), labels)
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           failed.alias("base_failed"), (~failed & quality.passes(cutoffs)).alias("kept"))

@@ -64,7 +64,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     ``n_lines`` before dropping and ``n_dropped``.
 
     A null or empty text is one empty line and stays as it is unless empty
-    lines are shared and ``min_chars`` is 0.  All other columns stay.
+    lines are shared and ``min_chars`` is 0.  All other columns stay, but for
+    input columns of the two new names.
     """
     bitmaps = line_drop_bitmaps(docs, min_docs, min_chars, keep_first)
     joined = join_on_row_key(with_row_key(docs), bitmaps)
@@ -81,4 +82,4 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
                         .otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
             .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text"))
                         .otherwise(F.array_join("_kept", "\n")))
-            .select(*docs.columns, "n_lines", "n_dropped"))
+            .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))
