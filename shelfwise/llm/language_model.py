@@ -25,12 +25,12 @@ from shelfwise.sources.tables import materialise
 
 CONTEXTS = 1 << 16
 #: Bytes of text in one run; bounds a worker's memory.
-RUN_BYTES = 12_000_000
+RUN_BYTES = 8_000_000
 #: Bytes of text per shard, and runs merged or scored together in one group.
-SHARD_BYTES = 40_000_000
-FAN_IN = 64
+SHARD_BYTES = 20_000_000
+FAN_IN = 16
 #: Tokens scored in one group, about.
-GROUP_TOKENS = 20_000_000
+GROUP_TOKENS = 8_000_000
 
 END = mix(np.array([1], np.uint64), 99)[0]  # the token that ends every text
 DISCOUNT = 0.75
