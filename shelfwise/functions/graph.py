@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.sources.tables import materialise
+from shelfwise.sources.tables import materialise, release
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -32,8 +32,10 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = _to_smallest(large)
-        now = materialise(small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+        merged = materialise(small.select(F.col("v").alias("u"), F.col("m").alias("v"))
                           .unionByName(small.select("u", F.col("m").alias("v"))).filter("u <> v").distinct(), "components")
+        release(now)
+        now = merged
         before, state = state, now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before:
             break

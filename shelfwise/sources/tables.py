@@ -9,6 +9,7 @@ drift from the declaration fails before any work starts.
 from __future__ import annotations
 
 import uuid
+import weakref
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,14 +163,30 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
     return folder
 
 
+#: Folders of the tables that ``materialise`` wrote in this process.
+_MATERIALISED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def materialise(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as a shared Parquet table and go on from that table.
 
     Later steps then survive lost executors without repeating what came before.
+    The table goes when it is given to ``release``, or when the driver's JVM ends.
     """
     folder = scratch_folder(df.sparkSession, job)
     df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _MATERIALISED[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a table written by ``materialise`` once nothing will read it again."""
+    folder = _MATERIALISED.pop(table, None)
+    if folder:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
