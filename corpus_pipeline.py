@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, line_dedup, near_duplicates, pieces, toxicity
 from shelfwise.llm.common import ROW_KEY, join_on_row_key, read_documents, with_row_key
-from shelfwise.sources.tables import materialise, table_path
+from shelfwise.sources.tables import materialise, release, table_path
 
 TOXIC = 0.7
 
@@ -79,5 +79,7 @@ def run(spark: SparkSession, location: str) -> DataFrame:
     """All stages over the documents of a table folder; the last stage's table."""
     docs = read_documents(spark, location)
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, location), f"corpus-{name.replace(' ', '-')}")
+        done = materialise(stage(spark, docs, location), f"corpus-{name.replace(' ', '-')}")
+        release(docs)
+        docs = done
     return docs

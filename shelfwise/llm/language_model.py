@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.words import Words, chunks, lower_ascii, mix, split_words, text_buffers
-from shelfwise.sources.tables import materialise
+from shelfwise.sources.tables import materialise, release
 
 CONTEXTS = 1 << 16
 #: Bytes of text in one run; bounds a worker's memory.
@@ -195,9 +195,10 @@ def _count(docs: DataFrame, shards: int) -> DataFrame:
     most = counts.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
     while most > 1:  # merge at most about FAN_IN rows at a time, however many there are
         groups = -(-most // FAN_IN)
-        counts = counts.withColumn("part", F.pmod(F.hash("part"), F.lit(groups)))
-        counts = materialise(counts.groupBy("shard", "part").applyInPandas(merge, _COUNTS), "ngram-counts")
-        most = groups
+        parts = counts.withColumn("part", F.pmod(F.hash("part"), F.lit(groups)))
+        merged = materialise(parts.groupBy("shard", "part").applyInPandas(merge, _COUNTS), "ngram-counts")
+        release(counts)
+        counts, most = merged, groups
     return counts
 
 
@@ -305,6 +306,7 @@ def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
                              "n_known": found[1], "train_tokens": n, "base_score": sums[0], "score": sums[1]})
 
     tries = materialise(counts.mapInPandas(build, "shard int, salts int, trie binary"), "ngram-tries")
+    release(counts)
     # a word in a large part of all texts makes its shard large: such a shard's trie serves several groups
     salts = tries.select("shard", "salts")
     asked = (docs.mapInArrow(ask, "run long, shard int, words binary, sizes binary, contexts binary, documents binary")
