@@ -69,16 +69,16 @@ def _clashes(candidates: DataFrame, taken: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def decide_applications(members: DataFrame, applications: DataFrame,
-                        max_rounds: int = 10_000) -> DataFrame:
-    """(request_seq, accepted) for every application."""
+def decide_applications(members: DataFrame, applications: DataFrame) -> DataFrame:
+    """(request_seq, accepted) for every application.
+
+    The earliest undecided application always settles, so the rounds end.
+    """
     apps = _keyed(applications).select("request_seq", *KEYS)
     existing = _keyed(members).select(*KEYS)
     undecided = cut_lineage(apps.join(_clashes(apps, existing), "request_seq", "left_anti"))
     accepted_parts = []
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         firsts = undecided
         for k in KEYS:
             first = (undecided.filter(F.col(k).isNotNull()).groupBy(k)
@@ -91,8 +91,6 @@ def decide_applications(members: DataFrame, applications: DataFrame,
         accepted_parts.append(winners.select("request_seq"))
         rest = undecided.join(winners.select("request_seq"), "request_seq", "left_anti")
         undecided = cut_lineage(rest.join(_clashes(rest, winners), "request_seq", "left_anti"))
-    else:
-        raise RuntimeError("registration did not settle within max_rounds")
     accepted = (reduce(DataFrame.unionByName, accepted_parts) if accepted_parts
                 else apps.select("request_seq").limit(0))
     return (apps.select("request_seq")

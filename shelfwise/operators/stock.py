@@ -110,7 +110,9 @@ def replay_stock(books: DataFrame, events: DataFrame, chunk_bits: int = 16) -> D
     of each book.  A hot book is thereby split over many tasks, and the only
     per-book window holds one row per chunk.
     """
-    ev = desk_events(books, events).withColumn("_chunk", F.shiftright("seq", chunk_bits))
+    # the join with books may have dealt the events by book alone: deal them by chunk too
+    ev = (desk_events(books, events).withColumn("_chunk", F.shiftright("seq", chunk_bits))
+          .repartition("book_id", "_chunk"))
     w_in = Window.partitionBy("book_id", "_chunk").orderBy("seq")
     ev = (ev.withColumn("_ls", F.sum("_d").over(
               w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -45,6 +45,18 @@ NIGHTLY_REPORTS = {
     "fine_trend_by_type": R.fine_trend_by_type,
     "category_monthly_trend": R.category_monthly_trend,
     "stock_reconciliation": R.stock_reconciliation,
+    "top_books_per_year": R.top_books_per_year,
+    "calculate_fines": R.calculate_fines,
+    "fine_reconciliation": R.fine_reconciliation,
+    "loan_duration_by_category": R.loan_duration_by_category,
+    "approx_loan_duration_quantiles": R.approx_loan_duration_quantiles,
+    "approx_distinct_borrowers_per_book": R.approx_distinct_borrowers_per_book,
+    "approx_distinct_borrowers_per_category": R.approx_distinct_borrowers_per_category,
+    "overdue_by_membership_type": R.overdue_by_membership_type,
+    "member_category_affinity": R.member_category_affinity,
+    "book_turnover": R.book_turnover,
+    "overdue_aging": R.overdue_aging,
+    "member_book_candidates": R.member_book_candidates,
 }
 
 

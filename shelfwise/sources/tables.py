@@ -12,6 +12,8 @@ import uuid
 import weakref
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +36,27 @@ def declared_schema(table: str) -> T.StructType:
 def check_file_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise SchemaMismatch unless every declared column exists with its declared type.
 
-    Only the Parquet footers are read.  Extra columns are allowed; they are
-    dropped by ``conform``.
+    Every part file counts.  Spark compares the types in all footers; a column
+    that a single file lacks reads as null there, so the footers of files with
+    a column without any value are looked at one by one.  Extra columns are
+    allowed; they are dropped by ``conform``.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: its files store a column with different types") from error
+    _check_columns(path, merged, schema)
+    filled = [F.count(f.name).alias(f.name) for f in schema.fields]
+    files = merged.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*filled)
+    without = reduce(lambda a, b: a | b, [F.col(f.name) == 0 for f in schema.fields])
+    for row in files.filter(without).select("_file").toLocalIterator():
+        _check_columns(row[0], spark.read.parquet(row[0]), schema)
+
+
+def _check_columns(path: str, stored: DataFrame, schema: T.StructType) -> None:
+    found = {f.name: f.dataType for f in stored.schema.fields}
     problems = []
     for field in schema.fields:
         if field.name not in found:
@@ -67,12 +86,23 @@ def read_table(spark: SparkSession, location: str, table: str,
     schema = declared_schema(table)
     if validate:
         check_file_schema(spark, path, schema)
+    if "fine_amount" in schema.fieldNames():
+        schema = _with_stored_fines(spark, path, schema)
     # Folder partition columns are appended even to a declared schema; keep
     # exactly the declared columns so every reader sees the same shape.
     df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return df.select(*columns) if columns else df
 
 
+def _with_stored_fines(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` with the stored type of fines where it is wider: recomputed fines
+    of very late returns do not fit the raw export's type."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}.get("fine_amount")
+    wider = isinstance(stored, T.DecimalType) and stored.precision > schema["fine_amount"].dataType.precision
+    return T.StructType([T.StructField(f.name, stored if wider and f.name == "fine_amount" else f.dataType, f.nullable)
+                         for f in schema.fields])
+
+
 def read_tables(spark: SparkSession, location: str, *tables: str) -> list[DataFrame]:
     return [read_table(spark, location, t) for t in tables]
 

@@ -23,13 +23,15 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 
 def stream_table(spark: SparkSession, location: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` arriving in ``location``: files named
-    ``<table>.parquet`` or ``<table>-<part>.parquet``, oldest first."""
-    reader = (spark.readStream.schema(declared_schema(table))
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream the rows of ``table`` arriving in ``location``, oldest files first.
+
+    They may come as single files named ``<table>.parquet`` or
+    ``<table>-<part>.parquet``, or as part files in folders of such names.
+    """
+    reader = spark.readStream.schema(declared_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location)
+    return reader.parquet(f"{location.rstrip('/')}/{table}*.parquet")
 
 
 def run_location(spark: SparkSession, output: str | None, job: str) -> str:

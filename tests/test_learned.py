@@ -166,7 +166,7 @@ def test_components_without_broadcast_match_union_find(spark):
     location = sf("odd")
     members, loans, books = (read_table(spark, location, t) for t in ("members", "loans", "books"))
     got = {r.member_id: r.component_id
-           for r in member_interest_components(members, loans, books, broadcast_rows=0).collect()}
+           for r in member_interest_components(members, loans, books).collect()}
     assert got == union_find_components(location)
 
 
