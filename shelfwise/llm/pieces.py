@@ -15,7 +15,9 @@ import codecs
 import heapq
 import os
 import re
+import struct
 from collections.abc import Iterator
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -29,6 +31,9 @@ SPACE = "▁"
 #: Entries kept per Python worker for words and for pairs seen before.
 CACHE_ENTRIES = 400_000
 
+#: Rank of two neighbours that make no piece.
+_NO_PAIR = (float("inf"), -1)
+
 
 def _replace_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
     return "�" * (error.end - error.start), error.end
@@ -73,15 +78,22 @@ class PieceCodec:
             raise ValueError("the model must not have pieces that go on after a word")
         self.known = letters
         self.matches = ahocorasick.Automaton()
+        # single characters would give the root thousands of branches, which are searched one by one
+        self.letter = {c: self.rank[c][1] for c in letters}
         for s, (_, i) in self.rank.items():
-            self.matches.add_word(s, (len(s), i))
+            if len(s) > 1:
+                self.matches.add_word(s, (len(s), i))
         self.matches.make_automaton()
         # No piece goes on from a word into the next space, nor across an unknown line end,
         # so these parts are encoded alone.
         stop = "" if "\n" in letters else "\n"
         self.parts = re.compile(f"{SPACE}*[^{SPACE}{stop}]+|{SPACE}+" + (f"|{stop}" if stop else "")).findall
         self.part_ids = _Cache(self._encode_part)
-        self.fits = _Cache(lambda pair: self.merge("".join(self.piece[i] for i in pair)) == list(pair))
+        self.fits = _Cache(self._keeps_apart)
+        self.length = list(map(len, self.piece))
+        # the next shorter piece that starts a piece, or -1
+        self.shorter = [next((self.rank[s[:n]][1] for n in range(len(s) - 1, 0, -1) if s[:n] in self.rank), -1)
+                        for s in self.piece]
         self.surface = [b"" if p.is_control(i) else " ⁇ ".encode() if p.is_unknown(i)
                         else s.replace(SPACE, " ").encode() for i, s in enumerate(self.piece)]
         for b, i in enumerate(self.bytes):
@@ -113,47 +125,56 @@ class PieceCodec:
             offer(left, after[left])
         return [rank[s][1] for s in part if s]
 
+    def _keeps_apart(self, pair: tuple[int, ...]) -> bool:
+        """Whether merging the joined text of one or two pieces gives just these pieces.
+
+        A few characters need no queue: the lowest rank of all neighbours is looked up each time.
+        """
+        part, rank = list("".join(self.piece[i] for i in pair)), self.rank
+        scores = [rank.get(a + b, _NO_PAIR)[0] for a, b in zip(part, part[1:])]
+        while scores and (best := min(scores)) < _NO_PAIR[0]:
+            k = scores.index(best)
+            part[k:k + 2] = [part[k] + part[k + 1]]
+            del scores[k]
+            if k:
+                scores[k - 1] = rank.get(part[k - 1] + part[k], _NO_PAIR)[0]
+            if k < len(scores):
+                scores[k] = rank.get(part[k] + part[k + 1], _NO_PAIR)[0]
+        return part == [self.piece[i] for i in pair]
+
     def _encode_known(self, text: str) -> list[int]:
         if SPACE * 2 in text:  # runs of spaces have equal scores: only merging tells their order
             return self.merge(text)
-        at: list[list[tuple[int, int]]] = [[] for _ in text]
+        longest = [self.letter[c] for c in text]
         for last, (length, i) in self.matches.iter(text):
-            at[last - length + 1].append((length, i))  # from short to long
+            longest[last - length + 1] = i  # a later match from the same place is longer
         failed = bytearray(len(text) + 1)
-        taken: list[tuple[int, int, int]] = []  # place, choice, id
-        place, choice = 0, len(at[0]) - 1
-        while place < len(text):
-            while choice >= 0:
-                length, i = at[place][choice]
-                if not failed[place + length] and self.fits[(taken[-1][2], i) if taken else (i,)]:
-                    break
-                choice -= 1
-            if choice >= 0:
-                taken.append((place, choice, i))
-                place += length
-                choice = len(at[place]) - 1 if place < len(text) else -1
+        taken: list[int] = []
+        place, i = 0, longest[0]
+        while True:
+            while i >= 0 and (failed[place + self.length[i]] or not self.fits[(taken[-1], i) if taken else (i,)]):
+                i = self.shorter[i]
+            if i >= 0:
+                taken.append(i)
+                place += self.length[i]
+                if place == len(text):
+                    return taken
+                i = longest[place]
             else:
                 failed[place] = 1
-                place, choice, _ = taken.pop()
-                choice -= 1
-        return [i for _, _, i in taken]
+                i = taken.pop()
+                place -= self.length[i]
+                i = self.shorter[i]
 
     def _encode_part(self, text: str) -> bytes:
-        ids: list[int] = []
-        for known, unknown in self._by_knowledge(text):
-            ids += self._encode_known(known) if known else [self.bytes[b] for b in unknown.encode("utf-8", "replace")]
-        return np.array(ids, "<u4").tobytes()
-
-    def _by_knowledge(self, text: str) -> Iterator[tuple[str, str]]:
-        start = 0
-        for i, c in enumerate(text):
-            if c not in self.known:
-                if start < i:
-                    yield text[start:i], ""
-                yield "", c
-                start = i + 1
-        if start < len(text):
-            yield text[start:], ""
+        if self.known.issuperset(text):
+            ids = self._encode_known(text)
+        else:
+            ids = []
+            for is_known, run in groupby(text, self.known.__contains__):
+                run = "".join(run)
+                ids += self._encode_known(run) if is_known else [self.bytes[b] for b in run.encode("utf-8", "replace")]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids with begin and end ids, as little-endian unsigned 32-bit integers."""
