@@ -1,19 +1,18 @@
 """Learned reports: book recommendations, late-return risk, category demand.
 
-All three learn from the whole loan history with Spark itself: counts and
-windows over aggregated tables, and Spark ML for the risk model.
+All three learn from the whole loan history with counts and windows over
+aggregated tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expressions import distinct_keys, month_text
+from shelfwise.functions.expressions import as_date, distinct_keys, month_text, one_per_key
 from shelfwise.functions.ranking import null_safe_join, number_in_order
-from shelfwise.sources.tables import cut_lineage
 
 # Books ranked above this many rows are joined by broadcast; a larger ranking
 # is joined by shuffle instead (about 16 bytes a row, so well under 100 MB).
@@ -89,75 +88,51 @@ def book_recommendations(members: DataFrame, books: DataFrame, loans: DataFrame,
 # Late-return risk
 # --------------------------------------------------------------------------
 
-RISK_PRIOR_WEIGHT = 5.0
-# L-BFGS iterations of the risk model; six dense features converge quickly.
-RISK_MAX_ITER = 20
+# Past loans that the chance over all loan periods counts for beside those of one period.
+RISK_PRIOR_WEIGHT = 20.0
 
 
-def _loan_features(loans: DataFrame, members: DataFrame, books: DataFrame) -> DataFrame:
-    return (loans.select("transaction_id", "member_id", "book_id", "issue_date", "due_date",
-                         "return_date")
-            .join(members.select("member_id", "membership_type"), "member_id", "left")
-            .join(books.select("book_id", "category"), "book_id", "left"))
+def late_return_risk(loans: DataFrame, archive: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Probability that each open loan with a due date comes back late.
 
+    A loan past its due date can only come back late and scores 1.  For the
+    others, past returns (live and archived) of the same loan period tell how
+    many of the loans still out with as many days left came back late; these
+    counts are smoothed towards those of all periods, and without any past
+    returns the chance is 0.5.  A loan listed more than once has one row.
 
-def late_return_risk(loans: DataFrame, archive: DataFrame, members: DataFrame,
-                     books: DataFrame) -> DataFrame:
-    """Probability that each open loan comes back late, from past returns.
-
-    Past returns (live and archived loans with due and return dates) train a
-    logistic regression on: the member's own late rate, the book's and the
-    category's late rates and the membership type's late rate (each smoothed
-    towards the overall rate and, for training rows, leaving the row itself
-    out), the member's number of past returns, and the loan period.  Open
-    loans with a due date are scored.  Output: transaction_id, member_id,
-    book_id, due_date, late_probability.
+    The history is counted per loan period and days left at return before
+    anything is joined, so its size follows the calendar and not the loans.
+    Output: transaction_id, member_id, book_id, due_date, late_probability.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    history = _loan_features(loans.unionByName(archive), members, books)
-    past = cut_lineage(
-        history.filter(F.col("due_date").isNotNull() & F.col("return_date").isNotNull())
-        .withColumn("label", (F.col("return_date") > F.col("due_date")).cast("double")))
-    open_loans = _loan_features(loans, members, books).filter(
-        F.col("return_date").isNull() & F.col("due_date").isNotNull())
-    overall = past.select(F.avg("label")).scalar()
-
-    def rate(group: str, df: DataFrame, training: bool) -> DataFrame:
-        stats = past.groupBy(group).agg(F.sum("label").alias(f"_s_{group}"),
-                                        F.count(F.lit(1)).alias(f"_n_{group}"))
-        joined = df.join(stats, group, "left") if group in df.columns else df
-        seen = F.col(f"_n_{group}").isNotNull()
-        s = F.coalesce(F.col(f"_s_{group}"), F.lit(0.0))
-        n = F.coalesce(F.col(f"_n_{group}"), F.lit(0))
-        if training:
-            # leave the row itself out of its own group's rate
-            s = F.when(seen, s - F.col("label")).otherwise(s)
-            n = F.when(seen, n - 1).otherwise(n)
-        return (joined.withColumn(f"{group}_rate", (s + overall * RISK_PRIOR_WEIGHT)
-                                  / (n + RISK_PRIOR_WEIGHT))
-                .withColumn(f"{group}_returns", F.log1p(F.greatest(n, F.lit(0)).cast("double")))
-                .drop(f"_s_{group}", f"_n_{group}"))
-
-    def features(df: DataFrame, training: bool) -> DataFrame:
-        for g in ("member_id", "book_id", "category", "membership_type"):
-            df = rate(g, df, training)
-        return df.withColumn("loan_days", F.coalesce(
-            F.datediff("due_date", "issue_date"), F.lit(14)).cast("double"))
-
-    cols = ["member_id_rate", "book_id_rate", "category_rate", "membership_type_rate",
-            "member_id_returns", "loan_days"]
-    training = cut_lineage(features(past, True).select(*cols, "label"))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(maxIter=RISK_MAX_ITER, regParam=0.001),
-    ]).fit(training)
-    scored = model.transform(features(open_loans, False))
-    return scored.select("transaction_id", "member_id", "book_id", "due_date",
-                         vector_to_array("probability")[1].alias("late_probability"))
+    today = F.lit(as_date(as_of))
+    period = F.datediff("due_date", "issue_date").alias("period")
+    dates = ["issue_date", "due_date", "return_date"]
+    returns = (loans.select(*dates).unionByName(archive.select(*dates))
+               .filter(F.col("due_date").isNotNull() & F.col("return_date").isNotNull())
+               .groupBy(period, F.datediff("due_date", "return_date").alias("days_left"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    open_loans = one_per_key(loans.filter(F.col("return_date").isNull() & F.col("due_date").isNotNull()),
+                             "transaction_id").select(
+        "transaction_id", "member_id", "book_id", "due_date", period,
+        F.datediff("due_date", today).alias("days_left"))
+    asked = open_loans.filter("days_left >= 0").select("period", "days_left", F.lit(0).cast("long").alias("n")).distinct()
+    counts = returns.unionByName(asked).groupBy("period", "days_left").agg(F.sum("n").alias("n"))
+
+    # still out with d days left: all that came back with d days left or fewer
+    def so_far(value: Column, *group: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*group).orderBy("days_left"))
+
+    late = F.when(F.col("days_left") < 0, F.col("n")).otherwise(0)
+    of_all = (counts.groupBy("days_left").agg(F.sum("n").alias("n"))
+              .select("days_left", F.coalesce(F.try_divide(so_far(late), so_far(F.col("n"))), F.lit(0.5)).alias("usual")))
+    chances = (counts.select("period", "days_left", so_far(late, "period").alias("late"), so_far(F.col("n"), "period").alias("out"))
+               .join(of_all, "days_left")
+               .select("period", "days_left", ((F.col("late") + RISK_PRIOR_WEIGHT * F.col("usual"))
+                                               / (F.col("out") + RISK_PRIOR_WEIGHT)).alias("chance")))
+    return null_safe_join(open_loans, chances, ["period", "days_left"], "left").select(
+        "transaction_id", "member_id", "book_id", "due_date",
+        F.when(F.col("days_left") < 0, 1.0).otherwise(F.col("chance")).alias("late_probability"))
 
 
 # --------------------------------------------------------------------------

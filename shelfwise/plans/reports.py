@@ -218,8 +218,8 @@ def book_recommendations(spark, location, k: int = 10):
     return L.book_recommendations(*_t(spark, location, "members", "books", "loans"), k=k)
 
 
-def late_return_risk(spark, location):
-    return L.late_return_risk(*_t(spark, location, "loans", "loan_archive", "members", "books"))
+def late_return_risk(spark, location, as_of=None):
+    return L.late_return_risk(*_t(spark, location, "loans", "loan_archive"), as_of=as_of)
 
 
 def category_demand_forecast(spark, location):

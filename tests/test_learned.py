@@ -121,15 +121,45 @@ def test_recommendation_lists_are_valid(spark, folder):
         assert short.isEmpty()
 
 
-def test_late_return_risk_scores_every_open_loan(spark):
+def test_late_return_risk_scores_every_open_loan_once(spark):
     location = sf("sf0.01")
-    scores = jobs.late_return_risk(spark, location)
+    scores = jobs.late_return_risk(spark, location, as_of="2024-12-31").toPandas()
     loans = read_table(spark, location, "loans")
     open_loans = loans.filter(F.col("return_date").isNull() & F.col("due_date").isNotNull())
-    assert scores.count() == open_loans.count()
-    bad = scores.filter(F.col("late_probability").isNull() | (F.col("late_probability") < 0)
-                        | (F.col("late_probability") > 1))
-    assert bad.isEmpty()
+    assert sorted(scores.transaction_id) == sorted(
+        r[0] for r in open_loans.select("transaction_id").distinct().collect())
+    assert scores.late_probability.between(0, 1).all()
+    overdue = scores.due_date < dt.date(2024, 12, 31)
+    assert overdue.any() and (scores.late_probability[overdue] == 1).all()
+
+
+def test_late_return_risk_beats_the_overall_rate_on_held_out_loans(spark):
+    """Loans out on a past day are scored from the returns before that day only."""
+    location = sf("sf0.1")
+    loans, archive = read_table(spark, location, "loans"), read_table(spark, location, "loan_archive")
+    losses = []
+    for day in (dt.date(2024, 3, 1), dt.date(2024, 6, 1), dt.date(2024, 9, 1)):
+        out = loans.filter((F.col("issue_date") <= day) & (F.col("due_date") >= day) & (F.col("return_date") >= day))
+        known = loans.filter(F.col("return_date") < day)
+        reopened = out.withColumn("return_date", F.lit(None).cast("date"))
+        scores = L.late_return_risk(known.unionByName(reopened), archive.filter(F.col("return_date") < day), as_of=day)
+        late = (F.col("return_date") > F.col("due_date")).cast("int").alias("late")
+        rate = known.select(F.avg(late)).scalar()
+        p, late = F.col("late_probability"), F.col("late")
+        truth = out.select("transaction_id", (F.col("return_date") > F.col("due_date")).alias("late")).distinct()
+        loss = lambda q: F.sum(-F.log(F.when(late, q).otherwise(1 - q)))
+        losses.append(scores.join(truth, "transaction_id").agg(loss(p), loss(F.lit(1.0) * rate), F.count("*")).first())
+    ours, overall, n = map(sum, zip(*losses))
+    assert n > 100 and ours < overall
+
+
+def test_late_return_risk_without_past_returns(spark):
+    """Made-up loans: one due later, one without an issue date, one overdue and listed twice."""
+    rows = [(1, 1, 1, dt.date(2024, 1, 1), dt.date(2024, 1, 15), None), (2, 1, 1, None, dt.date(2024, 1, 15), None),
+            *[(3, 1, 1, dt.date(2023, 1, 1), dt.date(2023, 1, 15), None)] * 2]
+    loans = spark.createDataFrame(rows, "transaction_id int, member_id int, book_id int, issue_date date, due_date date, return_date date")
+    scores = L.late_return_risk(loans, loans.limit(0), as_of="2024-01-10")
+    assert sorted((r[0], r[4]) for r in scores.collect()) == [(1, 0.5), (2, 0.5), (3, 1.0)]
 
 
 def test_category_demand_forecast_one_row_per_category(spark):
