@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.pieces import codec
+from shelfwise.sources.tables import materialise
 
 #: Lengths summed in one window; longer histograms are summed block by block.
 _BLOCK = 4096
@@ -17,7 +18,8 @@ _BLOCK = 4096
 def length_histogram(docs: DataFrame, model: bytes) -> DataFrame:
     """(n_tokens, n_docs): how many documents encode to each number of tokens,
     begin and end tokens included.  Null and empty texts have those two alone;
-    repeated rows count each time; an empty table gives no rows."""
+    repeated rows count each time; an empty table gives no rows.  The histogram
+    is a written table, so that reading it again does not encode the texts again."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -25,7 +27,8 @@ def length_histogram(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             yield pd.Series([len(encode(text or "")) // 4 for text in batch], dtype="int64")
 
-    return docs.select(count("text").alias("n_tokens")).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
+    lengths = docs.select(count("text").alias("n_tokens"))
+    return materialise(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")), "length-histogram")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
