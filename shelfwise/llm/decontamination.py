@@ -1,19 +1,16 @@
-"""Passages of benchmark items inside documents, by SimHash windows and exact verification.
-
-Windows of the items' sizes slide over every document; items of similar size
-share a window size and are known by their first and last window.  A window's
-SimHash, built from five-word shingles, is looked up among the items'.  The 64 bits
-are indexed in four blocks: two fingerprints within the radius differ in at
-most a quarter of it in some block, and the index lists every fingerprint for
-all block values that near, so none within the radius is missed.  What is
-found is verified on the full shingles, weighted by how often they occur.
+"""Passages of benchmark items inside documents, by shared shingles and exact comparison.
+
+A passage as similar to an item as asked for lacks only a small part of the
+item's five-word shingles.  So whatever part of them is indexed, if it is larger
+than that, a document with such a passage holds some of it.  The shingles that
+the fewest items share are indexed, and documents that hold enough of an item's
+are compared with it at every window, weighted by how often shingles occur.  No
+passage is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,99 +21,97 @@ from shelfwise.llm.common import texts, with_row_key
 from shelfwise.llm.words import chunks, shingles, split_words, text_buffers
 
 SIZE = 5  # words per shingle
-RADIUS = 11  # bits
-SIZE_STEP = 1.5  # items whose sizes differ by less share one window size
-_BLOCKS = 4
-_SEGMENT = 4096  # windows fingerprinted at once, so that their bits stay in the processor's cache
+_SHARED = 8  # a shingle of more items than this is indexed only for items that have too few others
+_PAIRS = 4_000_000  # shingles of texts matched with items at once; bounds a worker's memory
+_SEEN_BITS = 24
 
 #: Characters of benchmark text searched for in one pass; more is searched in more passes.
 PASS_CHARACTERS = 20_000_000
 
 
-@dataclass
-class _SizeClass:
-    """Items known by their first and their last ``shingles`` shingles, with their block index."""
-
-    shingles: int
-    items: np.ndarray
-    offsets: np.ndarray  # where in its item a fingerprint's window starts
-    fingerprints: np.ndarray
-    first: list[np.ndarray]  # per block, where each block value's items start in found
-    found: list[np.ndarray]
-
-
-def _fingerprints(grams: np.ndarray, window: int) -> np.ndarray:
-    """SimHash of every ``window`` neighbouring shingles."""
-    bits = np.unpackbits(grams.view(np.uint8).reshape(-1, 8), axis=1)
-    total = np.zeros((len(grams) + 1, 64), np.uint8 if window < 256 else np.uint32)
-    np.cumsum(bits, axis=0, dtype=total.dtype, out=total[1:])
-    return _window_fingerprints(total, window)
-
-
-def _window_fingerprints(total: np.ndarray, window: int) -> np.ndarray:
-    # differences of wrapped sums are right as long as a window's own sum fits
-    return np.packbits(total[window:] - total[:-window] > window // 2, axis=1).view(np.uint64).ravel()
-
-
-def _near_values(radius: int) -> np.ndarray:
-    """All 16-bit masks with at most ``radius`` bits."""
-    return np.array([sum(1 << b for b in c) for n in range(radius + 1) for c in combinations(range(16), n)], np.uint16)
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one range after another."""
+    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
 
 
 class ItemIndex:
-    """SimHashes of benchmark items, found again within ``RADIUS`` bits."""
+    """Benchmark items by their shingles, to find all passages of ``similarity`` or more."""
 
-    def __init__(self, items: list[str]):
+    def __init__(self, items: list[str], similarity: float):
         words = split_words(*text_buffers(pa.array(items, pa.large_string())))
         grams, first = shingles(words, SIZE)
         self.grams = [np.sort(grams[a:b]) for a, b in zip(first[:-1], first[1:])]
-        long_enough = np.diff(words.first) >= SIZE
-        classes: dict[int, list[int]] = {}
-        for i in np.flatnonzero(long_enough):
-            classes.setdefault(int(np.log(len(self.grams[i])) / np.log(SIZE_STEP)), []).append(i)
-        masks, self.classes = _near_values(RADIUS // _BLOCKS), []
-        for _, members in sorted(classes.items()):
-            size = min(len(self.grams[i]) for i in members)
-            ends = sorted({(i, offset) for i in members for offset in (0, len(self.grams[i]) - size)})
-            prints = np.array([_fingerprints(grams[first[i] + o:first[i] + o + size], size)[0] for i, o in ends], np.uint64)
-            starts, found = [], []
-            for b in range(_BLOCKS):
-                values = (prints.view(np.uint16).reshape(-1, _BLOCKS)[:, b, None] ^ masks).ravel()
-                order = np.argsort(values, kind="stable")
-                found.append(np.repeat(np.arange(len(ends)), len(masks))[order])
-                starts.append(np.searchsorted(values[order], np.arange(65537)))
-            self.classes.append(_SizeClass(size, *np.array(ends).T, prints, starts, found))
-
-    def candidates(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(place of the window, item, offset of the window in the item) of all fingerprints within the radius."""
-        longest = max((c.shingles for c in self.classes), default=0)
-        padded = np.concatenate([grams, np.zeros(longest, np.uint64)])  # windows may reach past the end
-        for at in range(0, len(grams), _SEGMENT):
-            segment = padded[at:at + _SEGMENT + longest]
-            n = min(_SEGMENT, len(grams) - at)
-            total = np.zeros((len(segment) + 1, 64), np.uint8 if longest < 256 else np.uint32)
-            np.cumsum(np.unpackbits(segment.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=total.dtype, out=total[1:])
-            for c in self.classes:
-                prints = _window_fingerprints(total[:n + c.shingles], c.shingles)
-                blocks = prints.view(np.uint16).reshape(-1, _BLOCKS)
-                for b in range(_BLOCKS):
-                    start = c.first[b][blocks[:, b]]
-                    count = c.first[b][blocks[:, b].astype(np.int64) + 1] - start
-                    hit = np.flatnonzero(count)
-                    count = count[hit]
-                    window = np.repeat(hit, count)
-                    item = c.found[b][np.arange(len(window)) + np.repeat(start[hit] - np.cumsum(count) + count, count)]
-                    near = np.bitwise_count(prints[window] ^ c.fingerprints[item]) <= RADIUS
-                    if near.any():
-                        yield window[near] + at, c.items[item[near]], c.offsets[item[near]]
-
-    def similarity(self, item: int, window: np.ndarray) -> float:
-        """Jaccard similarity of an item's and a window's shingles, each weighted by its occurrences."""
+        size = np.diff(first)
+        item = np.repeat(np.arange(len(items)), size)
+        long_enough = (np.diff(words.first) >= SIZE)[item]
+        grams, item = grams[long_enough], item[long_enough]
+        self.seen = np.zeros(1 << _SEEN_BITS, bool)
+        self.seen[grams >> np.uint64(64 - _SEEN_BITS)] = True
+
+        order = np.lexsort((item, grams))
+        grams, item = grams[order], item[order]
+        new = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (item[1:] != item[:-1]))[:len(grams)])
+        times = np.diff(np.append(new, len(grams)))
+        grams, item = grams[new], item[new]
+        _, of, sharing = np.unique(grams, return_inverse=True, return_counts=True)
+        # a passage shares at least this part of the item's shingles, so at most ``spare`` are missing
+        spare = size - np.ceil(similarity * size - 1e-9).astype(np.int64)
+        order = np.lexsort((sharing[of], item))
+        before = np.cumsum(times[order]) - times[order]
+        before -= before[np.searchsorted(item[order], item[order])]
+        kept = np.zeros(len(grams), bool)
+        kept[order] = (sharing[of][order] <= _SHARED) | (before <= spare[item[order]])
+        self.needed = np.bincount(item[kept], times[kept], len(items)).astype(np.int64) - spare
+        self.items = item[kept]
+        self.values, self.first, self.sharing = np.unique(grams[kept], return_index=True, return_counts=True)
+
+    def known(self, grams: np.ndarray) -> np.ndarray:
+        """Places of all shingles that items have, and of some others."""
+        return np.flatnonzero(self.seen[grams >> np.uint64(64 - _SEEN_BITS)])
+
+    def candidates(self, grams: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, item) wherever a row holds enough of an item's indexed shingles."""
+        if not len(self.values):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.values, grams), len(self.values) - 1)
+        hit = self.values[at] == grams
+        at, rows = at[hit], rows[hit]
+        n, keys, counts = len(self.needed), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        part = np.cumsum(self.sharing[at]) // _PAIRS
+        for a, b in zip(*(np.searchsorted(part, np.unique(part), side) for side in ("left", "right"))):
+            count = self.sharing[at[a:b]]
+            found = np.unique(np.repeat(rows[a:b], count) * n + self.items[_ranges(self.first[at[a:b]], count)], return_counts=True)
+            keys.append(found[0])
+            counts.append(found[1])
+        pairs, of = np.unique(np.concatenate(keys), return_inverse=True)
+        row, item = np.divmod(pairs, n)
+        enough = np.bincount(of, np.concatenate(counts), len(pairs)) >= self.needed[item]
+        return row[enough], item[enough]
+
+    def best_window(self, item: int, grams: np.ndarray, places: np.ndarray, length: int) -> tuple[float, int]:
+        """Jaccard similarity and start of the first window most similar to an item.
+
+        Shingles are weighted by their occurrences.  ``grams`` at ``places`` are
+        those of the text's ``length`` shingles that the item may have; windows
+        are as long as the item, or end with the text.
+        """
         mine = self.grams[item]
-        values, counts = np.unique(window, return_counts=True)
-        own = np.searchsorted(mine, values, "right") - np.searchsorted(mine, values, "left")
-        common = int(np.minimum(own, counts).sum())
-        return common / (len(mine) + len(window) - common)
+        times = np.searchsorted(mine, grams, "right") - np.searchsorted(mine, grams, "left")
+        order = np.flatnonzero(times)
+        if not len(order):
+            return 0.0, 0
+        order = order[np.argsort(grams[order], kind="stable")]
+        grams, places, times = grams[order], places[order], times[order]
+        # an occurrence counts in the windows that hold it and fewer than ``times`` earlier ones
+        earlier = np.arange(len(grams)) - times
+        full = earlier >= np.searchsorted(grams, grams)
+        opens = np.maximum(np.where(full, places[np.maximum(earlier, 0)] + 1, 0), places - len(mine) + 1)
+        # the similarity is highest where an occurrence comes in or just before one goes out
+        starts = np.unique(np.concatenate([opens, places]))
+        common = np.searchsorted(np.sort(opens), starts, "right") - np.searchsorted(np.sort(places), starts)
+        score = common / (len(mine) + np.minimum(len(mine), length - starts) - common)
+        best = int(np.argmax(score))
+        return float(score[best]), int(starts[best])
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -144,25 +139,21 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
 
 def _search(ids: list, items: list[str], similarity: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items)
+        index = ItemIndex(items, similarity)
         for batch in batches:
             for at, to in chunks(batch["text"]):
                 part = batch.slice(at, to - at)
                 grams, first = shingles(split_words(*text_buffers(part["text"])), SIZE)
+                places = index.known(grams)
+                grams = grams[places]
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                tried = set()
-                for places, found, offsets in index.candidates(grams):
-                    rows = np.searchsorted(first, places, "right") - 1
-                    places = np.maximum(places - offsets, first[rows])
-                    for place, item, row in zip(places.tolist(), found.tolist(), rows.tolist()):
-                        if (place, item) in tried:
-                            continue
-                        tried.add((place, item))
-                        window = grams[place:min(place + len(index.grams[item]), first[row + 1])]
-                        score = index.similarity(item, window)
-                        key = row, ids[item]
-                        if score >= similarity and (score, first[row] - place) > best.get(key, (0.0, 0)):
-                            best[key] = score, first[row] - place
+                bounds = np.searchsorted(places, first)
+                for row, item in zip(*map(np.ndarray.tolist, index.candidates(grams, np.searchsorted(first, places, "right") - 1))):
+                    own = slice(bounds[row], bounds[row + 1])
+                    score, start = index.best_window(item, grams[own], places[own] - first[row], int(first[row + 1] - first[row]))
+                    key = row, ids[item]
+                    if score >= similarity and (score, -start) > best.get(key, (0.0, 0)):
+                        best[key] = score, -start
                 rows = [row for row, _ in best]
                 at_rows = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(

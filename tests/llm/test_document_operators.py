@@ -124,6 +124,33 @@ def test_benchmark_passages(spark, docs):
     assert [(r.doc_id, r.item_id, r.start, r.similarity) for r in found] == [(11, 1, 80, 1.0)]
 
 
+def test_changed_benchmark_passages_are_all_found(spark):
+    # one word changed of 49 leaves 40 of 50 different shingles in common: 0.8 exactly
+    items = [made_up_text(2000 + i, 49).split() for i in range(300)]
+    changed = [" ".join([made_up_text(i, 20), *words[:5 + i % 39], "changed", *words[6 + i % 39:], made_up_text(i + 500, 20)]) for i, words in enumerate(items)]
+    found = decontamination.benchmark_passages(
+        spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found.collect()) == [(i, i, 20, 0.8) for i in range(300)]
+
+
+def test_best_windows_equal_a_comparison_of_every_window(spark):
+    rng = random.Random(8)
+    draw = lambda n: "".join(rng.choices("ab", k=n))  # few different words, so shingles repeat
+    items, texts = [draw(rng.randint(5, 40)) for _ in range(40)], [draw(rng.randint(0, 90)) for _ in range(40)]
+    shingled = lambda t: [t[i:i + 5] for i in range(len(t) - 4)]
+    want = {}
+    for d, text in enumerate(map(shingled, texts)):
+        for i, item in enumerate(map(shingled, items)):
+            windows = [(collections.Counter(text[s:s + len(item)]), -s) for s in range(len(text))]
+            score, start = max(((w & collections.Counter(item)).total() / (w | collections.Counter(item)).total(), s) for w, s in windows) if windows else (0, 0)
+            if score >= 0.6:
+                want[d, i] = -start, score
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string")
+    found = decontamination.benchmark_passages(table(texts, "doc_id"), table(items, "item_id"), 0.6).collect()
+    assert len(want) > 50 and {(r.doc_id, r.item_id): (r.start, r.similarity) for r in found} == want
+
+
 def test_toxicity_matches_misspelled_words_and_generalises(spark):
     lexicon = toxicity.FuzzyLexicon(["blorfer", "snarg*"])
     assert [lexicon.match(w) for w in ("blorfer", "blorfr", "bloorfer", "blarfer", "blarfur", "snargling", "snaggle", "")] == [2, 1, 1, 1, 0, 2, 0, 0]
