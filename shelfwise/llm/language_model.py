@@ -258,7 +258,7 @@ def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, (rows, words, contexts, document) in enumerate(_runs(batches)):
             order = np.argsort(words, kind="stable")  # documents stay in order within a word
-            words, contexts, document = words[order], contexts[order], document[order].astype(np.uint16)
+            words, contexts, document = words[order], contexts[order], document[order].astype(np.uint32)
             bounds, run = _shard_bounds(words, shards), (TaskContext.get().partitionId() << 32) + k
             ids = rows["doc_id"].combine_chunks()
             # the run's own documents travel along in groups below 0
@@ -268,7 +268,7 @@ def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
                 if a < b:
                     row = _pack_counts(shard, 0, words[a:b], contexts[a:b], np.zeros(0, np.uint64))
                     asked.append({"run": run, **{c: row[c] for c in ("shard", "words", "sizes", "contexts")},
-                                  "documents": _planes(np.diff(document[a:b], prepend=np.uint16(0)))})
+                                  "documents": _planes(np.diff(document[a:b], prepend=np.uint32(0)))})
             yield pa.RecordBatch.from_pylist(asked, pa.schema(
                 [("run", pa.int64()), ("shard", pa.int32()), *[(c, pa.binary()) for c in ("words", "sizes", "contexts", "documents")]]))
 
@@ -280,7 +280,7 @@ def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
         for row in asked.itertuples():
             words = np.cumsum(_from_planes(row.words, np.uint64), dtype=np.uint64)
             sizes, contexts = _from_planes(row.sizes, np.uint32), np.frombuffer(row.contexts, np.uint16)
-            document = np.cumsum(_from_planes(row.documents, np.uint16), dtype=np.uint16)
+            document = np.cumsum(_from_planes(row.documents, np.uint32), dtype=np.uint32)
             ranks = trie.find(words)
             count = np.repeat(np.where(ranks >= 0, trie.counts[ranks] if len(trie.counts) else 0, 0), sizes)
             alone = unigram(count.astype(float))
@@ -289,7 +289,7 @@ def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
             total = np.bincount(document)
             here = np.flatnonzero(total)
             sums = [np.bincount(document, x)[here] for x in (count > 0, np.log10(alone), score)]
-            out.append((row.run, here.astype(np.uint16).tobytes(), total[here].astype(np.uint32).tobytes(),
+            out.append((row.run, here.astype(np.uint32).tobytes(), total[here].astype(np.uint32).tobytes(),
                         sums[0].astype(np.uint32).tobytes(), np.stack(sums[1:]).tobytes()))
         return pd.DataFrame(out, columns=["run", "a", "b", "c", "d"])
 
@@ -299,7 +299,7 @@ def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
         ids[np.frombuffer(documents["b"], bool)] = pd.NA
         found, sums = np.zeros((2, len(ids)), np.int64), np.zeros((2, len(ids)))
         for row in parts[parts["d"].notna()].itertuples():
-            here = np.frombuffer(row.a, np.uint16)
+            here = np.frombuffer(row.a, np.uint32)
             found[:, here] += np.stack([np.frombuffer(row.b, np.uint32), np.frombuffer(row.c, np.uint32)])
             sums[:, here] += np.frombuffer(row.d).reshape(2, -1)
         return pd.DataFrame({"doc_id": ids, "held_out": np.frombuffer(documents["c"], bool), "n_tokens": found[0],

@@ -178,6 +178,13 @@ def test_language_model_counts(docs):
     assert got.filter("score > 0 or score is null").isEmpty()
 
 
+def test_many_short_texts_in_one_partition_keep_their_own_scores(spark):
+    table = spark.range(0, 70_000, 1, 1).select(F.col("id").alias("doc_id"), F.lit(False).alias("held_out"),
+                                                F.expr("array_join(array_repeat('word', cast(id % 3 as int)), ' ')").alias("text"))
+    scored = language_model.score_documents(table)
+    assert scored.count() == 70_000 and scored.filter("n_tokens != doc_id % 3 + 1 or score >= 0").isEmpty()
+
+
 def test_packed_sequences_and_tries():
     values = np.sort(np.random.default_rng(3).integers(0, 2**63, 999, dtype=np.uint64))
     back, _ = language_model.unpack_increasing(np.frombuffer(language_model.pack_increasing(values), np.uint8))
