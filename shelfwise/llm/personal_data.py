@@ -5,7 +5,8 @@ and are the seeds.  The words beside them are lexical patterns.  Seeds, other
 identifier-like words and patterns make up a graph, scored in rounds: a pattern
 is as good as the instances it stands beside, an instance as good as its
 patterns.  Words beside patterns that stay near the seeds' own score are
-reported as identifiers of kind ``id``.
+identifiers of kind ``id``; those learned in one round support further patterns
+in the next.
 """
 
 from __future__ import annotations
@@ -79,25 +80,28 @@ def _patterns() -> Column:
     return F.array_compact(F.array(F.concat(left, F.lit(" _")), F.concat(F.lit("_ "), right)))
 
 
-def pattern_scores(seeds: DataFrame, others: DataFrame, rounds: int = 3) -> DataFrame:
-    """(pattern, score, n_seeds) after ``rounds`` rounds over the graph of patterns and instances.
+def pattern_scores(seeds: DataFrame, others: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.8) -> DataFrame:
+    """(pattern, score, n_known, reports) after ``rounds`` rounds over the graph of patterns and instances.
 
-    A seed scores 1.  Any other instance scores the mean of its patterns, a
-    pattern the mean of its distinct instances with one of score 0 added, so
-    that a pattern seen once is not trusted.
+    A seed scores 1.  A pattern scores the mean of its distinct instances with
+    one of score 0 added, so that a pattern seen once is not trusted.  It
+    reports identifiers if it scores ``min_score`` or more and as many as
+    ``min_seeds`` of its instances do (n_known).  An instance that is no seed
+    scores the mean of its patterns, or as the best pattern that reports it.
     """
     edges = lambda finds, start: (finds.select(F.explode(_patterns()).alias("pattern"), F.col("found").alias("instance"),
                                                F.lit(start).alias("start")).distinct())
     graph = materialise(edges(seeds, 1.0).unionByName(edges(others, 0.0)), "identifier-graph")
 
     def patterns(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("pattern").agg((F.sum("score") / (F.count("score") + 1)).alias("score"),
-                                             F.count(F.when(F.col("start") == 1, 1)).alias("n_seeds"))
+        return (scored.groupBy("pattern").agg((F.sum("score") / (F.count("score") + 1)).alias("score"),
+                                              F.count(F.when(F.col("score") >= min_score, 1)).alias("n_known"))
+                .withColumn("reports", (F.col("score") >= min_score) & (F.col("n_known") >= min_seeds)))
 
     scores = patterns(graph.withColumn("score", F.col("start")))
     for _ in range(rounds - 1):
         instances = (graph.filter("start = 0").join(scores, "pattern").groupBy("instance")
-                     .agg(F.avg("score").alias("learned")))
+                     .agg(F.greatest(F.avg("score"), F.max(F.when(F.col("reports"), F.col("score")))).alias("learned")))
         scores = patterns(graph.join(instances, "instance", "left").withColumn("score", F.greatest(
             "start", F.when(F.col("start") == 0, F.coalesce("learned", F.lit(0.0))))))
     return scores
@@ -110,8 +114,9 @@ def identifier_spans(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min_s
     found leftmost first without overlap within a kind.  Words with five digits
     or more outside them become kind ``id`` when, after ``rounds`` rounds of
     scoring, a pattern beside them scores ``min_score`` or more and stands
-    beside at least ``min_seeds`` different seeds.  Repeated rows give one set
-    of spans; null and empty texts give none.
+    beside at least ``min_seeds`` different seeds or identifiers learned in
+    earlier rounds.  Repeated rows give one set of spans; null and empty texts
+    give none.
     """
     finds = materialise(_finds(docs), "identifier-finds")
     # an identifier-like word that overlaps a seed is part of that seed
@@ -121,8 +126,7 @@ def identifier_spans(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min_s
     ahead = F.min(F.when(seed, F.col("start"))).over(nearby.rowsBetween(1, Window.unboundedFollowing))
     others = (finds.withColumn("_reach", reach).withColumn("_ahead", ahead)
               .filter("kind = 'id' and coalesce(_reach, 0) <= start and coalesce(_ahead, end) >= end"))
-    good = pattern_scores(finds.filter(seed), others, rounds).filter(
-        (F.col("score") >= min_score) & (F.col("n_seeds") >= min_seeds))
+    good = pattern_scores(finds.filter(seed), others, rounds, min_seeds, min_score).filter("reports")
     place = [*ROW_KEY, "kind", "start", "end"]
     learned = (others.select(*place, F.explode(_patterns()).alias("pattern"))
                .join(good, "pattern", "left_semi").select(*place).distinct())

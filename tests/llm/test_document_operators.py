@@ -78,6 +78,17 @@ def test_personal_data(docs):
     assert all(not found[i].spans for i in (0, 1, 14, 15))
 
 
+def test_learned_identifiers_lead_to_further_patterns(spark):
+    # all addresses and numbers are made up; no seed stands beside "membership" or "parcel"
+    rows = [f"contact reader{i}@mail.example" for i in range(400)]
+    rows += [f"{word} AC-{10_000 + i}" for i in range(30) for word in ("contact", "membership")]
+    rows += [f"parcel PX-{20_000 + i}" for i in range(30)] + ["parcel AC-10000", "membership ZQ-77777"]
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in found.collect()}
+    assert spans[len(rows) - 1] == "id:11:19"
+    assert not any(spans[i] for i, text in enumerate(rows) if text.startswith("parcel"))
+
+
 def test_license_scan(docs):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert (found[7].base_labels, found[7].labels, found[7].first_word) == ("gpl", "gpl,gpl-3", 2)
