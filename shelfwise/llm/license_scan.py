@@ -102,6 +102,8 @@ _NOTICES = [
     ("proprietary", "permission", "may not be (?:copied|reproduced)(?: or distributed)? without (?:prior )?(?:written )?permission"),
 ]
 
+_PUBLISHER = " as published by the free software foundation(?: inc)?"
+
 _CC_KINDS = ["by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"]
 _CC_WORDS = {"by": "attribution", "sa": "sharealike", "nd": "noderivatives", "nc": "noncommercial"}
 _CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
@@ -118,9 +120,14 @@ def _bounded(body: str) -> str:
 
 
 def _version(number: str) -> str:
-    """The version after a name: 'version 3', 'v2.0', '(2.0)'; 2.0 and 2 are the same."""
+    """The version after a name: 'version 3', 'v2.0', '(2.0)'; 2.0 and 2 are the same.
+
+    The word 'version' may stand on a line of its own, as in the headings of
+    license texts, or after the publisher, as in file headers.
+    """
     plain = number.removesuffix(".0").replace(".", r"\.")
-    return rf"{_GAP}{{0,3}}(?:version{_GAP}{{0,3}}|ver{_GAP}{{0,3}}|v{_GAP}{{0,2}})?{plain}(?:\.0)?(?!\.?[0-9])"
+    word = rf"(?:{_regex(_PUBLISHER)})?{_GAP}*+(?:either{_GAP}++)?version{_GAP}*+"
+    return rf"(?:{word}|{_GAP}{{0,3}}(?:ver{_GAP}{{0,3}}|v{_GAP}{{0,2}})?){plain}(?:\.0)?(?!\.?[0-9])"
 
 
 def signature_rules() -> list[tuple[int, int, str, str, str]]:

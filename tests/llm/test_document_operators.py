@@ -97,6 +97,16 @@ def test_license_scan(docs):
     assert len(license_scan.signature_rules()) > 200
 
 
+def test_license_versions_in_headings_and_file_headers(spark):
+    header = (" * modify it under the terms of the GNU {}General Public License\n * as published by the Free Software Foundation{} "
+              "version {}\n * of the License, or (at your option) any later version.")
+    rows = {"GNU GENERAL PUBLIC LICENSE\n" + " " * 23 + "Version 2, June 1991": "gpl,gpl-2", header.format("", "; either", 2): "gpl,gpl-2",
+            header.format("Lesser ", ", Inc.; either", 2.1): "lgpl-2.1", header.format("", ",", 3): "gpl,gpl-3",
+            "GNU General Public License\n" + " " * 23 + "2 copies": "gpl"}
+    found = license_scan.scan_licenses(spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string"))
+    assert {r.doc_id: r.labels for r in found.collect()} == dict(enumerate(rows.values()))
+
+
 def test_pieces_equal_the_library(spark, docs):
     model = pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
