@@ -1,7 +1,7 @@
 """Document jobs over a table folder: ``job(spark, location)`` returns the full result.
 
 ``location`` holds ``documents.parquet`` (doc_id, text, and more columns), and
-for some jobs ``labels.parquet`` or ``benchmark.parquet``.
+for some jobs ``labels.parquet``, ``benchmark.parquet`` or ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from shelfwise.llm import (
     personal_data,
     pieces,
     quality,
+    ranked_search,
     token_lengths,
     toxicity,
+    whitening,
 )
 from shelfwise.llm.common import fold, read_documents
 from shelfwise.sources.tables import materialise, table_path
@@ -102,3 +104,15 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     cutoffs = quality.choose_cutoffs(measured.filter(~failed), labels)
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            failed.alias("base_failed"), (~failed & quality.passes(cutoffs)).alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding along the eight leading components of their covariance, scaled to unit variance."""
+    vectors = spark.read.parquet(table_path(location, "embeddings"))
+    return whitening.whiten(whitening.fixed_point(vectors))
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    benchmark = spark.read.parquet(table_path(location, "benchmark"))
+    return ranked_search.rank_documents(read_documents(spark, location), benchmark)
