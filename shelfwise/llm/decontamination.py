@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import texts, with_row_key
-from shelfwise.llm.words import chunks, shingles, split_words, text_buffers
+from shelfwise.llm.words import chunks, ranges, shingles, split_words, text_buffers
 
 SIZE = 5  # words per shingle
 _SHARED = 8  # a shingle of more items than this is indexed only for items that have too few others
@@ -29,11 +29,6 @@ _SEEN_BITS = 24
 PASS_CHARACTERS = 20_000_000
 
 
-def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of every range, one range after another."""
-    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
-
-
 class ItemIndex:
     """Benchmark items by their shingles, to find all passages of ``similarity`` or more."""
 
@@ -80,7 +75,7 @@ class ItemIndex:
         part = np.cumsum(self.sharing[at]) // _PAIRS
         for a, b in zip(*(np.searchsorted(part, np.unique(part), side) for side in ("left", "right"))):
             count = self.sharing[at[a:b]]
-            found = np.unique(np.repeat(rows[a:b], count) * n + self.items[_ranges(self.first[at[a:b]], count)], return_counts=True)
+            found = np.unique(np.repeat(rows[a:b], count) * n + self.items[ranges(self.first[at[a:b]], count)], return_counts=True)
             keys.append(found[0])
             counts.append(found[1])
         pairs, of = np.unique(np.concatenate(keys), return_inverse=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     decontamination,
+    language_id,
     language_model,
     license_scan,
     line_dedup,
@@ -116,3 +117,11 @@ def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
     """The ten documents that match each benchmark item's terms best."""
     benchmark = spark.read.parquet(table_path(location, "benchmark"))
     return ranked_search.rank_documents(read_documents(spark, location), benchmark)
+
+
+def languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the marked ones."""
+    docs = read_documents(spark, location)
+    model = language_id.fit(docs.filter(fold("doc_id", 5) != 0), "lang")
+    return language_id.label_languages(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import chunks, text_buffers
+from shelfwise.llm.words import chunks, ranges, text_buffers
 
 #: Items searched for in one pass: characters of their texts, and their number.
 PASS_CHARACTERS = 4_000_000
@@ -112,7 +112,7 @@ class ItemScorer:
         for a, b in itertools.pairwise([*np.flatnonzero(np.diff(block, prepend=-1)), len(block)]):
             own = slice(*np.searchsorted(found.document, [a, b]))
             n = fan[own]
-            at = np.arange(n.sum()) + np.repeat(self.first[found.term[own]] - np.cumsum(n) + n, n)
+            at = ranges(self.first[found.term[own]], n)
             out = np.zeros((b - a) * self.n_items, np.int64)
             np.add.at(out, np.repeat(found.document[own] - a, n) * self.n_items + self.item[at], np.repeat(gain[own], n) * self.repeats[at])
             yield a, out.reshape(b - a, self.n_items)

@@ -110,6 +110,11 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         at = to
 
 
+def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one range after another."""
+    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+
+
 def shingles(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, with the boundaries of each document's runs.
 
