@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import (
-    FINE_RATE, as_date, computed_fine, days_late, fine_for_days, month_text)
+    FINE_RATE, as_date, computed_fine, days_late, distinct_keys, fine_for_days, month_text)
+from shelfwise.functions.ranking import broadcast_if_small
 from shelfwise.sources.schemas import WIDE_MONEY
 
 CALCULATE_FINES_SQL = """
@@ -37,6 +39,43 @@ def calculate_fines(loans: DataFrame, as_of: dt.date | str | None = None,
                                       rate).alias("fine"))
 
 
+FINE_LOOKUP_SQL = """
+WITH f AS (
+  SELECT transaction_id,
+         max(CASE WHEN due_date IS NULL THEN 0
+                  ELSE greatest(date_diff('day', due_date, coalesce(return_date, DATE '2025-07-01')), 0) * 5.00 END) AS fine
+  FROM loans GROUP BY transaction_id)
+SELECT i.transaction_id, CAST(coalesce(f.fine, 0) AS DECIMAL(12,2)) AS fine
+FROM (SELECT DISTINCT transaction_id FROM loan_status_updates) i LEFT JOIN f ON f.transaction_id = i.transaction_id
+"""
+
+
+def key_ranges(keys: DataFrame, key: str, most: int = 16) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that together hold all keys, leaving out the widest parts without any."""
+    keys = keys.filter(F.col(key).isNotNull())
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    part = F.floor((F.col(key) - low).cast("decimal(20,0)") * most / (high - low + 1))
+    rows = keys.groupBy(part.alias("part")).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    return sorted((r.low, r.high) for r in rows)
+
+
+def fine_lookup(loans: DataFrame, ids: DataFrame, as_of: dt.date | str | None = None,
+                rate: Decimal = FINE_RATE) -> DataFrame:
+    """The fine due for each different transaction_id of ``ids``; 0.00 for ids without a loan.
+
+    The ranges of the given ids go into the scan as plain comparisons, so files
+    and row groups whose ids lie outside them are never read.  Where an id has
+    several loans rows, the largest fine counts.  Read-only.
+    """
+    ids = broadcast_if_small(distinct_keys(ids, "transaction_id"))
+    inside = reduce(lambda a, b: a | b, [F.col("transaction_id").between(*r) for r in key_ranges(ids, "transaction_id")], F.lit(False))
+    fines = (calculate_fines(loans.filter(inside).join(ids, "transaction_id", "left_semi"), as_of, rate)
+             .groupBy("transaction_id").agg(F.max("fine").alias("fine")))
+    return ids.join(fines, "transaction_id", "left").select("transaction_id", F.coalesce("fine", F.lit(0).cast(WIDE_MONEY)).alias("fine"))
+
+
 RECOMPUTE_FINES_SQL = """
 SELECT transaction_id, member_id, book_id, issue_date, due_date, return_date,
        CAST(CASE WHEN return_date > due_date

@@ -8,13 +8,17 @@ write the results to a fresh location and never over an input.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import (
-    ERA_HI, ERA_LO, RETENTION_YEARS, RETURNED, as_date, distinct_keys, era)
+    ERA_HI, ERA_LO, FINE_RATE, RETENTION_YEARS, RETURNED, as_date, distinct_keys, era, fine_for_days,
+    returned_late, utc_day)
 from shelfwise.operators.feed import updates
+from shelfwise.operators.stock import is_return
+from shelfwise.sources.schemas import WIDE_MONEY
 
 CLASSIFY_ERAS_SQL = """
 SELECT book_id, title, author, publisher, publication_year, isbn,
@@ -104,3 +108,52 @@ def merge_status_updates(loans: DataFrame, feed: DataFrame) -> tuple[DataFrame,
     rejects = updates(feed).join(distinct_keys(loans, "transaction_id"), "transaction_id",
                                  "left_anti")
     return merged, rejects
+
+
+NIGHTLY_UPKEEP_SQL = """
+WITH d AS (SELECT DISTINCT * FROM loans),
+one AS (SELECT * FROM d WHERE transaction_id IN
+          (SELECT transaction_id FROM d GROUP BY transaction_id HAVING count(*) = 1)),
+u AS (SELECT DISTINCT * FROM loan_status_updates),
+last AS (SELECT * FROM u WHERE new_status IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY update_seq DESC) = 1),
+back AS (SELECT * FROM u WHERE old_status <> 'Returned' AND new_status = 'Returned'
+         QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY update_seq DESC) = 1),
+m AS (SELECT one.transaction_id, one.member_id, coalesce(last.book_id, one.book_id) AS book_id,
+             one.issue_date, one.due_date, one.fine_amount, coalesce(last.new_status, one.status) AS status,
+             CASE WHEN coalesce(last.new_status, one.status) = 'Returned'
+                  THEN coalesce(one.return_date, CAST(back.changed_at AS DATE)) ELSE one.return_date END AS return_date
+      FROM one LEFT JOIN last USING (transaction_id) LEFT JOIN back USING (transaction_id))
+SELECT transaction_id, member_id, book_id, issue_date, due_date, return_date,
+       CAST(CASE WHEN return_date > due_date THEN 5.00 * date_diff('day', due_date, return_date)
+                 ELSE fine_amount END AS DECIMAL(12,2)) AS fine_amount,
+       status, coalesce(status = 'Returned' AND return_date < DATE '2023-07-01', false) AS archived
+FROM m
+"""
+
+
+def nightly_changes(loans: DataFrame, feed: DataFrame, as_of: dt.date | str | None = None,
+                    rate: Decimal = FINE_RATE, years: int = RETENTION_YEARS) -> DataFrame:
+    """Every different loans row after a night's changes, with ``archived`` and ``conflicting``.
+
+    Rows of an id with several versions are ``conflicting`` and stay as they are.
+    The others take the status and book of their latest update; a returned loan
+    without a date gets the UTC day of its latest return; late returns are
+    charged; loans returned long ago are ``archived``.  The feed is read once for
+    both kinds of update, and all steps after the first share one shuffle by id.
+    """
+    news = (updates(feed).groupBy("transaction_id").agg(
+        F.max(F.when(F.col("new_status").isNotNull(), F.struct("update_seq", "new_status", "book_id"))).alias("_last"),
+        F.max(F.when(is_return(), F.struct("update_seq", "changed_at"))).alias("_back")))
+    versions = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
+    single = ~F.col("conflicting")
+    changed = (loans.distinct().withColumn("conflicting", versions > 1).join(news, "transaction_id", "left")
+               .withColumn("_last", F.when(single, F.col("_last"))).withColumn("_back", F.when(single, F.col("_back")))
+               .withColumn("status", F.coalesce("_last.new_status", "status"))
+               .withColumn("book_id", F.coalesce("_last.book_id", "book_id"))
+               .withColumn("return_date", F.when(F.col("status") == RETURNED, F.coalesce("return_date", utc_day(F.col("_back.changed_at"))))
+                           .otherwise(F.col("return_date"))))
+    late = single & returned_late(F.col("due_date"), F.col("return_date"))
+    fine = F.when(late, fine_for_days(F.datediff("return_date", "due_date"), rate)).otherwise(F.col("fine_amount").cast(WIDE_MONEY))
+    return changed.withColumn("fine_amount", fine).select(
+        *loans.columns, (single & archivable(as_of, years)).alias("archived"), "conflicting")

@@ -12,6 +12,7 @@ from shelfwise.operators import fines as FI
 from shelfwise.operators import history as H
 from shelfwise.operators import insights as I
 from shelfwise.operators import learning as L
+from shelfwise.operators import planning as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import reports as R
 from shelfwise.sources.tables import read_table
@@ -251,3 +252,12 @@ def desk_activity_by_hour(spark, location):
 
 def member_retention(spark, location):
     return I.member_retention(*_t(spark, location, "members", "loans", "loan_archive"))
+
+
+def books_borrowed_together(spark, location, n: int = 5, min_shared: int = 2):
+    return P.books_borrowed_together(*_t(spark, location, "books", "members", "loans", "loan_archive"),
+                                     n=n, min_shared=min_shared)
+
+
+def peak_copies_out(spark, location, as_of=None):
+    return P.peak_copies_out(*_t(spark, location, "books", "loans"), as_of=as_of)

@@ -16,13 +16,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expressions import as_date
+from shelfwise.functions.expressions import FINE_RATE, RETENTION_YEARS, as_date
+from shelfwise.operators import clean_up as CU
 from shelfwise.operators import fines as FI
 from shelfwise.operators import quality as Q
 from shelfwise.operators import registration as REG
 from shelfwise.operators import stock as ST
 from shelfwise.operators import upkeep as U
-from shelfwise.sources.schemas import LOANS
+from shelfwise.sources.schemas import WIDE_MONEY
 from shelfwise.sources.tables import (
     check_file_schema, conform, cut_lineage, declared_schema, new_output_location, read_table,
     read_written, table_path, write_table)
@@ -79,7 +80,7 @@ def ingest_loans_snapshot(spark: SparkSession, location: str,
     triaged = cut_lineage(Q.triage_loans(loans, members, books))
     write_table(triaged.filter(F.col("reason").isNull()).drop("reason"), out, "loans")
     write_table(triaged.filter(F.col("reason").isNotNull()), out, "loans_quarantine")
-    return read_written(spark, out, "loans", LOANS)
+    return read_written(spark, out, "loans")
 
 
 def recompute_fines(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -106,7 +107,7 @@ def archive_loans(spark: SparkSession, location: str, output: str | None = None,
     live, new_archive = U.archive_loans(loans, archive, as_of=as_of, years=years)
     write_table(new_archive, out, "loan_archive")
     write_table(live, out, "loans")
-    return read_written(spark, out, "loan_archive", LOANS)
+    return read_written(spark, out, "loan_archive")
 
 
 def merge_status_updates(spark: SparkSession, location: str,
@@ -117,7 +118,7 @@ def merge_status_updates(spark: SparkSession, location: str,
                                              read_table(spark, location, "loan_status_updates"))
     write_table(merged, out, "loans")
     write_table(rejects, out, "loan_status_rejects")
-    return read_written(spark, out, "loans", LOANS)
+    return read_written(spark, out, "loans")
 
 
 def apply_returns(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -199,12 +200,89 @@ def write_clustered_tables(spark: SparkSession, location: str,
     write_clustered(books, out, "books_by_title", "title", "book_id")
     write_clustered(loans, out, "loans_by_member", "member_id", "transaction_id")
     write_clustered(loans, out, "loans_by_book", "book_id", "transaction_id")
-    return read_written(spark, out, "loans_by_member", LOANS)
+    return read_written(spark, out, "loans_by_member")
 
 
 def lookup(spark: SparkSession, clustered_location: str, column: str, value) -> DataFrame:
     """Rows whose ``column`` equals ``value``, read from the layout clustered
     on that column (the filter is pushed into the Parquet scan)."""
-    table, layout = LOOKUP_LAYOUTS[column]
-    return (read_written(spark, clustered_location, layout, declared_schema(table))
+    _, layout = LOOKUP_LAYOUTS[column]
+    return (read_written(spark, clustered_location, layout)
             .filter(F.col(column) == F.lit(value)))
+
+
+def nightly_upkeep(spark: SparkSession, location: str, output: str | None = None, as_of=None,
+                   rate=FINE_RATE, years: int = RETENTION_YEARS) -> DataFrame:
+    """Bring loans, archive and stock up to date with the night's status changes.
+
+    The changed loans are written once, as ``loan_changes``; the live table, the
+    archive (old rows first) and the quarantine of conflicting versions are then
+    taken from there, so all of them show the same changes.  Books get their
+    returned copies back.  Returns every remaining loan, marked where archived.
+    """
+    out = _out(spark, output, "nightly_upkeep")
+    feed = read_table(spark, location, "loan_status_updates")
+    write_table(U.nightly_changes(read_table(spark, location, "loans"), feed, as_of, rate, years), out, "loan_changes")
+    changes = read_written(spark, out, "loan_changes")
+    remaining = changes.filter("not conflicting").drop("conflicting")
+    write_table(changes.filter("conflicting").drop("conflicting", "archived"), out, "loans_quarantine")
+    archive = read_table(spark, location, "loan_archive").withColumn("fine_amount", F.col("fine_amount").cast(WIDE_MONEY))
+    write_table(archive.unionByName(remaining.filter("archived").drop("archived")), out, "loan_archive")
+    write_table(remaining.filter("not archived").drop("archived"), out, "loans")
+    write_table(ST.apply_returns(read_table(spark, location, "books"), feed), out, "books")
+    return remaining
+
+
+def merge_duplicate_members(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Fold accounts that share an email into the oldest one and move their loans to it.
+
+    Writes members, loans and the archive; returns (member_id, kept_member_id) of every account."""
+    out = _out(spark, output, "merge_duplicate_members")
+    members = read_table(spark, location, "members")
+    write_table(CU.kept_accounts(members), out, "kept_accounts")
+    kept = read_written(spark, out, "kept_accounts")
+    write_table(members.join(kept.filter("member_id = kept_member_id").select("member_id"), "member_id", "left_semi"), out, "members")
+    for table in ("loans", "loan_archive"):
+        write_table(CU.under_kept_accounts(read_table(spark, location, table), kept), out, table)
+    return kept
+
+
+def standardise_spellings(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Give categories, authors, publishers and membership types one spelling each.
+
+    Writes books and members; returns every stored value with its standard spelling."""
+    out = _out(spark, output, "standardise_spellings")
+    books, members = read_table(spark, location, "books"), read_table(spark, location, "members")
+    found = CU.standard_spellings({"category": books, "author": books, "publisher": books, "membership_type": members})
+    write_table(found, out, "spellings")
+    spellings = read_written(spark, out, "spellings")
+    write_table(CU.with_standard_spellings(books, spellings, "category", "author", "publisher"), out, "books")
+    write_table(CU.with_standard_spellings(members, spellings, "membership_type"), out, "members")
+    return spellings
+
+
+ARCHIVE_PARTITIONS_SQL = """
+SELECT transaction_id, member_id, book_id, issue_date, due_date, return_date, fine_amount, status,
+       CAST(year(return_date) AS INTEGER) AS return_year
+FROM loan_archive
+"""
+
+
+def archive_partitions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the loan archive with one partition per year of return, loans without
+    a return date in one of their own; returns the archive as written.
+
+    Rows are dealt by ranges of return date and id, so a task writes to few years
+    and a large year is written by several tasks.  A filter on ``return_year``
+    reads that year's files only.  A rerun replaces the whole table."""
+    out = _out(spark, output, "archive_partitions")
+    archive = read_table(spark, location, "loan_archive").withColumn("return_year", F.year("return_date"))
+    path = table_path(out, "loan_archive_by_year")
+    (archive.repartitionByRange("return_date", "transaction_id").write.partitionBy("return_year")
+     .option("partitionOverwriteMode", "static").mode("overwrite").parquet(path))
+    return spark.read.schema(archive.schema).parquet(path)
+
+
+def fine_lookup(spark: SparkSession, location: str, as_of=None, rate=FINE_RATE) -> DataFrame:
+    """The fine due for every loan that the status feed names (read-only)."""
+    return FI.fine_lookup(read_table(spark, location, "loans"), read_table(spark, location, "loan_status_updates"), as_of, rate)

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import uuid
 import weakref
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,23 +35,13 @@ def declared_schema(table: str) -> T.StructType:
 def check_file_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise SchemaMismatch unless every declared column exists with its declared type.
 
-    Every part file counts.  Spark compares the types in all footers; a column
-    that a single file lacks reads as null there, so the footers of files with
-    a column without any value are looked at one by one.  Extra columns are
-    allowed; they are dropped by ``conform``.
+    Every part file counts, also an empty one.  Only footers are read, several
+    files at a time.  Extra columns are allowed; they are dropped by ``conform``.
     """
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(path)
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        raise SchemaMismatch(f"{path}: its files store a column with different types") from error
-    _check_columns(path, merged, schema)
-    filled = [F.count(f.name).alias(f.name) for f in schema.fields]
-    files = merged.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*filled)
-    without = reduce(lambda a, b: a | b, [F.col(f.name) == 0 for f in schema.fields])
-    for row in files.filter(without).select("_file").toLocalIterator():
-        _check_columns(row[0], spark.read.parquet(row[0]), schema)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for file, stored in zip(files, pool.map(spark.read.parquet, files)):
+            _check_columns(file, stored, schema)
 
 
 def _check_columns(path: str, stored: DataFrame, schema: T.StructType) -> None:

@@ -21,7 +21,9 @@ def test_streams_read_folders_like_files(spark, scratch):
         assert not one.isEmpty() and one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty()
 
 
-@pytest.mark.parametrize("change", [lambda d: d.drop("status"), lambda d: d.withColumn("book_id", F.col("book_id").cast("string"))])
+@pytest.mark.parametrize("change", [
+    lambda d: d.drop("status"), lambda d: d.drop("status").limit(0), lambda d: d.withColumn("book_id", F.col("book_id").cast("string")),
+    lambda d: d.withColumn("fine_amount", F.col("fine_amount").cast("decimal(5,2)"))])
 def test_every_part_file_is_checked_before_loading(spark, scratch, change):
     location = sf("sf0.001")
     for table in ("books", "members", "loans"):
@@ -39,6 +41,20 @@ def test_fines_can_be_recomputed_again(spark, scratch):
     assert reports.monthly_fines(spark, f"{scratch}/1").count() > 0
 
 
+def test_every_job_that_writes_loans_runs_on_recomputed_fines(spark, scratch):
+    for table in ("books", "members", "loan_archive", "loan_status_updates", "issue_requests"):
+        spark.read.parquet(f"{sf('sf0.001')}/{table}.parquet").write.parquet(f"{scratch}/in/{table}.parquet")
+    upkeep.recompute_fines(spark, sf("sf0.001"), f"{scratch}/in")
+    for job in (upkeep.archive_loans, upkeep.merge_status_updates, upkeep.ingest_loans_snapshot, upkeep.write_clustered_tables,
+                upkeep.issue_books, upkeep.nightly_upkeep, upkeep.merge_duplicate_members):
+        out = f"{scratch}/{job.__name__}"
+        assert len(job(spark, f"{scratch}/in", out).collect()) > 0
+        for table in filter(lambda name: name.startswith("loan"), os.listdir(out)):
+            rows = spark.read.parquet(f"{out}/{table}").collect()
+            assert rows or "reject" in table or "quarantine" in table
+    assert upkeep.lookup(spark, f"{scratch}/write_clustered_tables", "member_id", 1).columns
+
+
 def test_long_chains_are_one_community(spark):
     """Members rise in number from both ends of a chain of shared books towards its middle."""
     n, (members, books, loans) = 300, [read_table(spark, sf("sf0.001"), t).limit(0) for t in ("members", "books", "loans")]

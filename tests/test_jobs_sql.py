@@ -3,8 +3,10 @@
 import pytest
 
 from shelfwise.operators import circulation as C
+from shelfwise.operators import clean_up as CU
 from shelfwise.operators import feed as FD
 from shelfwise.operators import fines as FI
+from shelfwise.operators import planning as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import registration as REG
 from shelfwise.operators import stock as ST
@@ -37,6 +39,13 @@ CASES = [
     (upkeep_jobs.apply_returns, ST.APPLY_RETURNS_SQL),
     (upkeep_jobs.load_library_tables, upkeep_jobs.LOAD_LIBRARY_TABLES_SQL),
     (upkeep_jobs.write_clustered_tables, upkeep_jobs.WRITE_CLUSTERED_TABLES_SQL),
+    (upkeep_jobs.nightly_upkeep, U.NIGHTLY_UPKEEP_SQL),
+    (upkeep_jobs.merge_duplicate_members, CU.MERGE_DUPLICATE_MEMBERS_SQL),
+    (upkeep_jobs.standardise_spellings, CU.STANDARDISE_SPELLINGS_SQL),
+    (upkeep_jobs.archive_partitions, upkeep_jobs.ARCHIVE_PARTITIONS_SQL),
+    (upkeep_jobs.fine_lookup, FI.FINE_LOOKUP_SQL),
+    (report_jobs.books_borrowed_together, P.BOOKS_BORROWED_TOGETHER_SQL),
+    (report_jobs.peak_copies_out, P.PEAK_COPIES_OUT_SQL),
 ]
 
 
