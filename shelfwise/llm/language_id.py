@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.words import Words, chunks, mix, ranges, split_words, text_buffers
@@ -155,10 +155,8 @@ def _sample(docs: DataFrame, label: str, per_language: int, most_languages: int)
     """(language, text): a run of words from each of the chosen documents, at a place set by a hash."""
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("string").alias("language"), "text"
                          ).filter("doc_id is not null and language is not null and text is not null")
-    languages = marked.groupBy("language").count().orderBy(F.desc("count"), "language").limit(most_languages)
-    turn = Window.partitionBy("language").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (marked.select("doc_id", "language").join(F.broadcast(languages.select("language")), "language", "left_semi")
-              .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= per_language))
+    counts = marked.groupBy("language").count().orderBy(F.desc("count"), "language").limit(most_languages)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,15 +169,15 @@ def _sample(docs: DataFrame, label: str, per_language: int, most_languages: int)
                         for a, b in zip(start.tolist(), end.tolist())]
                 yield pa.RecordBatch.from_arrays([part["language"], pa.array(text, pa.string())], ["language", "text"])
 
-    picked = marked.join(F.broadcast(chosen.select("doc_id", "language").distinct()), ["doc_id", "language"], "left_semi")
-    return picked.mapInArrow(runs, "language string, text string").filter("text is not null").collect()
+    picked = marked.join(F.broadcast(counts), "language").filter(part * F.col("count") < per_language)
+    return picked.select("doc_id", "language", "text").mapInArrow(runs, "language string, text string").filter("text is not null").collect()
 
 
 def fit(docs: DataFrame, label: str = "lang", per_language: int = 600, most_languages: int = 100,
         rounds: int = 20, seed: int = 5) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text and their language in column ``label``).
 
-    A bounded sample is enough: ``RUN_WORDS`` consecutive words of at most
+    A bounded sample is enough: ``RUN_WORDS`` consecutive words of about
     ``per_language`` documents, chosen by a hash of doc_id, for each of the
     ``most_languages`` most frequent languages.  Runs of different documents are
     laid end to end, so that the transitions learn how texts change language.

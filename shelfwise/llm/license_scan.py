@@ -84,7 +84,7 @@ _NOTICES = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "purpose", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd-3-clause", "endorse", "neither the name of .{1,80}? nor the names of its contributors may be used to endorse"),
+    ("bsd-3-clause", "endorse", f"neither the name of (?:{_WORD}++ ){{1,20}}?nor the names of its contributors may be used to endorse"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("gpl", "redistribute", "redistribute it and or modify it under the terms of the gnu general public licen[cs]e"),
     ("lgpl", "redistribute", "redistribute it and or modify it under the terms of the gnu lesser general public licen[cs]e"),
@@ -111,8 +111,7 @@ _CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
 def _regex(words: str) -> str:
     """A pattern for words with anything but letters and digits between them."""
-    body = words.replace("] ", "]" + _GAP + "{1,9}").replace(") ", ")" + _GAP + "{1,9}")
-    return body.replace(" ", _GAP + "{1,9}")
+    return words.replace(" ?", _GAP + "*+").replace(" ", _GAP + "++")
 
 
 def _bounded(body: str) -> str:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ranking import broadcast_if_small
 from shelfwise.llm.common import ROW_KEY, SPACES, join_on_row_key, lower_ascii, with_row_key
 from shelfwise.sources.tables import materialise
 
@@ -48,8 +49,9 @@ def line_drop_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     place = F.struct(*ROW_KEY, "_at")
     shared = (marked.filter("_first").groupBy(*_LINE)
               .agg(F.count(F.lit(1)).alias("_docs"), F.min(place).alias("_place"))
-              .filter(F.col("_docs") >= min_docs).drop("_docs"))
-    dropped = lines.join(shared, _LINE)
+              .filter(F.col("_docs") >= min_docs).drop("_docs", *([] if keep_first else ["_place"])))
+    # a line in a third of all documents would otherwise bring all its places to one task
+    dropped = lines.join(broadcast_if_small(shared), _LINE)
     if keep_first:
         dropped = dropped.filter(~place.eqNullSafe(F.col("_place")))
     bit = F.expr("shiftleft(1L, cast(_at % 64 as int))")

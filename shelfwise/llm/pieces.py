@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 
 #: Entries kept per Python worker for words and for pairs seen before.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
+
+_TEXTS = 256  # texts whose ids and decoded forms a worker holds before it hands them on
 
 #: Rank of two neighbours that make no piece.
 _NO_PAIR = (float("inf"), -1)
@@ -226,8 +228,9 @@ def encode_documents(docs: DataFrame, model: bytes, decode: bool = False) -> Dat
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         c = codec(model)
         for batch in batches:
-            ids = [c.encode(t or "") for t in batch]
-            yield pd.DataFrame({"piece_ids": ids, "decoded": [c.decode(i) for i in ids] if decode else None})
+            for at in range(0, len(batch), _TEXTS):
+                ids = [c.encode(t or "") for t in batch.iloc[at:at + _TEXTS]]
+                yield pd.DataFrame({"piece_ids": ids, "decoded": [c.decode(i) for i in ids] if decode else None})
 
     kept = [c for c in docs.columns if c not in ("piece_ids", *(["decoded"] if decode else []))]
     return docs.withColumn("_out", run("text")).select(*kept, *new)

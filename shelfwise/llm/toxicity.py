@@ -28,7 +28,7 @@ _QUOTES = "\"'“”„‘’«»`"
 _REPORTING = re.compile(r"\b(?:said|says|called|calls|quote[ds]?|wrote|writes|term|word|words|slur|insult|means|meaning|"
                         r"dijo|palabra|dit|mot|sagte|wort)\b", re.I).search
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 150_000
 
 
 class FuzzyLexicon:
@@ -138,14 +138,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _term_counts(labelled: DataFrame) -> DataFrame:
     """(term, toxic, n): labelled documents that hold each word and each stem."""
 
+    def table(found: dict[tuple[str, int], int]) -> pd.DataFrame:
+        return pd.DataFrame([(t, y, n) for (t, y), n in found.items()], columns=["term", "toxic", "n"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: dict[tuple[str, int], int] = {}
             for text, toxic in zip(batch["text"], batch["toxic"]):
+                if len(found) >= CACHE_ENTRIES:
+                    yield table(found)
+                    found = {}
                 words = {w for w in WORD((text or "").lower()) if 4 <= len(w) <= 40}
                 for term in words | {w[:k] + "*" for w in words for k in STEM_LETTERS if len(w) > k}:
                     found[term, toxic] = found.get((term, toxic), 0) + 1
-            yield pd.DataFrame([(t, y, n) for (t, y), n in found.items()], columns=["term", "toxic", "n"])
+            yield table(found)
 
     return labelled.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long").groupBy("term").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),

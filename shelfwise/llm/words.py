@@ -34,7 +34,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * CHUNK_BYTES)
+            size = max(n, CHUNK_BYTES + CHUNK_BYTES // 8)
             factors = np.full((2, size), [[_BASE], [_BASE_INVERSE]], np.uint64)
             factors[:, 0] = 1
             self.up, self.down = np.multiply.accumulate(factors, axis=1)

@@ -107,6 +107,30 @@ def test_license_versions_in_headings_and_file_headers(spark):
     assert {r.doc_id: r.labels for r in found.collect()} == dict(enumerate(rows.values()))
 
 
+@pytest.mark.parametrize("wrap", [" ", "\n            ", "\n// " + " " * 12, "\n # ", "\n *\n *     "])
+def test_notices_are_found_however_their_lines_wrap(spark, wrap):
+    notices = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+               "bsd": "Redistribution and use in source and binary forms, with or without modification",
+               "apache-2.0": "you may not use this file except in compliance with the License.",
+               "bsd-3-clause": "Neither the name of The Firm nor the names of its contributors may be used to endorse",
+               "beerware": "beerware license", "public-domain": "released into the public domain"}
+    rows = [(i, text.replace(" ", wrap)) for i, text in enumerate(notices.values())]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(notices))
+
+
+def test_base_license_phrases_equal_a_word_by_word_scan(spark):
+    rng = random.Random(6)
+    phrases = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
+    texts = [rng.choice([" ", "-", "\n * "]).join(rng.choices(["GNU", "general", "public", "license", "Apache", "CC", "by", "MIT", "é"], k=40)) for _ in range(200)]
+    found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(at, label) for label, p in phrases.items() for at in range(len(words)) if words[at:at + len(p.split())] == p.split()]
+        assert (found[i].n_words, found[i].n_base, found[i].base_labels) == (len(words), len(places), ",".join(sorted({b for _, b in places})))
+        assert (found[i].first_word, found[i].last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+
+
 def test_pieces_equal_the_library(spark, docs):
     model = pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
