@@ -46,6 +46,37 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 
 
+#: A key counts as hot when it holds more than one of this many parts of all rows.
+HOT_PARTS = 200
+
+
+def hot_keys(facts: DataFrame, key: str) -> list[int]:
+    """The keys, fewer than ``HOT_PARTS``, that each hold more than that part of the rows with a key."""
+    total = facts.agg(F.count(key)).first()[0]
+    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return sorted(r[key] for r in counts.filter(F.col("_n") * HOT_PARTS > total).collect())
+
+
+def join_hot_keys(facts: DataFrame, lookup: DataFrame, key: str, hot: list[int], how: str = "inner") -> DataFrame:
+    """``facts`` joined to ``lookup`` (one row per whole-number ``key``) although the ``hot`` keys hold many rows.
+
+    The hot keys' few lookup rows are broadcast.  Should the rest need a shuffle,
+    rows with a hot or null key, which match nothing there, are dealt over all
+    tasks by a hash of the row instead.  ``how`` is inner, left or left_semi.
+    """
+    columns = [c for c in lookup.columns if c != key]
+    found = F.struct(F.lit(True).alias("known"), *columns)
+    is_hot = F.col(key).isin(hot)
+    apart = F.col(key).isNull() | is_hot
+    few = lookup.filter(is_hot).select(key, found.alias("_few"))
+    rest = lookup.filter(~is_hot).select(F.col(key).alias("_key"), F.lit(False).alias("_apart"), found.alias("_rest"))
+    spread = F.when(apart, F.xxhash64(*facts.columns)).otherwise(F.col(key))
+    joined = (facts.join(F.broadcast(few), key, "left").withColumns({"_key": spread, "_apart": apart})
+              .join(rest, ["_key", "_apart"], "left").withColumn("_found", F.coalesce("_few", "_rest")))
+    kept = joined if how == "left" else joined.filter(F.col("_found").isNotNull())
+    return kept.select(*facts.columns, *([] if how == "left_semi" else [F.col(f"_found.{c}").alias(c) for c in columns]))
+
+
 def salted_top_n(df: DataFrame, group_cols: list[str], order: list[Column],
                  limit: Column | int, salt_from: list[str], buckets: int = 64,
                  rank_col: str = "_rank") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import FINE_RATE, as_date, distinct_keys, fine_for_days
+from shelfwise.functions.ranking import hot_keys, join_hot_keys
 
 OVERDUE_BY_MEMBERSHIP_TYPE_SQL = """
 SELECT m.membership_type, count(*) AS overdue_loans,
@@ -69,9 +70,10 @@ def member_category_affinity(members: DataFrame, books: DataFrame, loans: DataFr
     member's total comes from a per-member aggregate joined back, not a
     window over all of a member's rows."""
     per_book = (loans.filter(F.col("member_id").isNotNull() & F.col("book_id").isNotNull())
-                .groupBy("member_id", "book_id").agg(F.count(F.lit(1)).alias("_n"))
-                .join(distinct_keys(members, "member_id"), "member_id", "left_semi"))
-    per_cat = (per_book.join(books.select("book_id", "category"), "book_id")
+                .groupBy("member_id", "book_id").agg(F.count(F.lit(1)).alias("_n")))
+    known = join_hot_keys(per_book, distinct_keys(members, "member_id"), "member_id",
+                          hot_keys(loans, "member_id"), "left_semi")
+    per_cat = (join_hot_keys(known, books.select("book_id", "category"), "book_id", hot_keys(loans, "book_id"))
                .groupBy("member_id", "category").agg(F.sum("_n").cast("long").alias("loans")))
     totals = per_cat.groupBy("member_id").agg(F.sum("loans").alias("_total"))
     return (per_cat.join(totals, "member_id")

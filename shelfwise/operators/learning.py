@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import as_date, distinct_keys, month_text, one_per_key
-from shelfwise.functions.ranking import null_safe_join, number_in_order
+from shelfwise.functions.ranking import hot_keys, join_hot_keys, null_safe_join, number_in_order
 
 # Books ranked above this many rows are joined by broadcast; a larger ranking
 # is joined by shuffle instead (about 16 bytes a row, so well under 100 MB).
@@ -30,7 +30,7 @@ def popularity(books: DataFrame, loans: DataFrame, half_life_days: float | None
     follows current demand rather than all-time totals.
     """
     every_book = distinct_keys(books, "book_id")
-    known = loans.join(every_book, "book_id", "left_semi")
+    known = join_hot_keys(loans, every_book, "book_id", hot_keys(loans, "book_id"), "left_semi")
     if half_life_days is None:
         scores = known.groupBy("book_id").agg(F.count(F.lit(1)).cast("double").alias("score"))
     else:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import distinct_keys
+from shelfwise.functions.ranking import hot_keys, join_hot_keys
 from shelfwise.sources.schemas import NOT_NULL, PRIMARY_KEYS, TEXT_LIMITS
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
@@ -123,9 +124,9 @@ def triage_loans(loans: DataFrame, members: DataFrame, books: DataFrame) -> Data
     versions = rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_versions"))
     known_members = distinct_keys(members, "member_id").withColumn("_member_ok", F.lit(True))
     known_books = distinct_keys(books, "book_id").withColumn("_book_ok", F.lit(True))
-    tagged = (rows.join(versions, "transaction_id")
-              .join(known_members, "member_id", "left")
-              .join(known_books, "book_id", "left"))
+    tagged = join_hot_keys(rows.join(versions, "transaction_id"), known_members, "member_id",
+                           hot_keys(loans, "member_id"), "left")
+    tagged = join_hot_keys(tagged, known_books, "book_id", hot_keys(loans, "book_id"), "left")
     reason = (F.when(F.col("_versions") > 1, F.lit("conflicting_versions"))
               .when(F.col("member_id").isNotNull() & F.col("_member_ok").isNull(),
                     F.lit("orphan_member"))

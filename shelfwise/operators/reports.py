@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import (
     OVERDUE, PENDING, as_date, distinct_keys, month_text, returned_late)
-from shelfwise.functions.ranking import count_ahead, null_safe_join, position_in_group
+from shelfwise.functions.ranking import (
+    count_ahead, hot_keys, join_hot_keys, null_safe_join, position_in_group)
 
 BOOK_COLUMNS = ["book_id", "title", "author", "publisher", "publication_year", "isbn",
                 "category", "total_copies", "available_copies", "price"]
@@ -166,8 +167,8 @@ LEFT JOIN books b ON l.book_id = b.book_id
 def member_borrowing_history(members: DataFrame, loans: DataFrame, books: DataFrame) -> DataFrame:
     """Every live loan of a known member, with the book title when the book is known."""
     known = distinct_keys(members, "member_id")
-    return (loans.join(known, "member_id", "left_semi")
-            .join(books.select("book_id", "title"), "book_id", "left")
+    by_known = join_hot_keys(loans, known, "member_id", hot_keys(loans, "member_id"), "left_semi")
+    return (join_hot_keys(by_known, books.select("book_id", "title"), "book_id", hot_keys(loans, "book_id"), "left")
             .select("member_id", "transaction_id", "book_id", "title", "issue_date",
                     "due_date", "return_date", "status"))
 

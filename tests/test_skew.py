@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ranking import hot_keys, join_hot_keys
 from shelfwise.operators import history as H
 from shelfwise.operators import reports as R
 from shelfwise.operators import stock as ST
@@ -79,3 +80,23 @@ def test_replay_on_a_hot_book(spark, tmp_path):
     a = {r.seq: tuple(r) for r in ST.replay_stock(books, skewed, chunk_bits=4).collect()}
     b = {r.seq: tuple(r) for r in ST.replay_stock(books, skewed, chunk_bits=40).collect()}
     assert a == b and len(a) > 0
+
+
+def test_hot_keys_are_joined_without_one_large_task(spark):
+    """Half of the rows hold one key and a quarter none; every task still gets its part."""
+    facts = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 4 == 1, F.col("id")).alias("k"))
+    lookup = spark.range(10_000).select(F.col("id").alias("k"), (F.col("id") * 3).alias("v"))
+    hot = hot_keys(facts, "k")
+    assert hot == [7]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for how in ("inner", "left", "left_semi"):
+            found, plain = join_hot_keys(facts, lookup, "k", hot, how), facts.join(lookup, "k", how)
+            assert Counter(map(tuple, found.collect())) == Counter(map(tuple, plain.select(*found.columns).collect()))
+        shares = join_hot_keys(facts, lookup, "k", hot, "left").groupBy(F.spark_partition_id()).count().collect()
+        assert len(shares) == 8 and max(r["count"] for r in shares) < 0.15 * 20_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
