@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import (
-    ERA_HI, ERA_LO, FINE_RATE, RETENTION_YEARS, RETURNED, as_date, distinct_keys, era, fine_for_days,
+    ERA_HI, ERA_LO, FINE_RATE, OVERDUE, PENDING, RETENTION_YEARS, RETURNED, as_date, distinct_keys, era, fine_for_days,
     returned_late, utc_day)
 from shelfwise.operators.feed import updates
 from shelfwise.operators.stock import is_return
@@ -157,3 +157,17 @@ def nightly_changes(loans: DataFrame, feed: DataFrame, as_of: dt.date | str | No
     fine = F.when(late, fine_for_days(F.datediff("return_date", "due_date"), rate)).otherwise(F.col("fine_amount").cast(WIDE_MONEY))
     return changed.withColumn("fine_amount", fine).select(
         *loans.columns, (single & archivable(as_of, years)).alias("archived"), "conflicting")
+
+
+MARK_OVERDUE_LOANS_SQL = """
+SELECT transaction_id, member_id, book_id, issue_date, due_date, return_date, fine_amount,
+       CASE WHEN status = 'Pending' AND return_date IS NULL AND due_date < DATE '2025-07-01'
+            THEN 'Overdue' ELSE status END AS status
+FROM loans
+"""
+
+
+def mark_overdue_loans(loans: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Pending loans that are still out past their due date become Overdue; all else stays."""
+    late = (F.col("status") == PENDING) & F.col("return_date").isNull() & (F.col("due_date") < F.lit(as_date(as_of)))
+    return loans.withColumn("status", F.when(late, OVERDUE).otherwise(F.col("status")))

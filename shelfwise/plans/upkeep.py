@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import FINE_RATE, RETENTION_YEARS, as_date
 from shelfwise.operators import clean_up as CU
+from shelfwise.operators import feed as FD
 from shelfwise.operators import fines as FI
 from shelfwise.operators import quality as Q
 from shelfwise.operators import registration as REG
@@ -286,3 +287,17 @@ def archive_partitions(spark: SparkSession, location: str, output: str | None =
 def fine_lookup(spark: SparkSession, location: str, as_of=None, rate=FINE_RATE) -> DataFrame:
     """The fine due for every loan that the status feed names (read-only)."""
     return FI.fine_lookup(read_table(spark, location, "loans"), read_table(spark, location, "loan_status_updates"), as_of, rate)
+
+
+def mark_overdue_loans(spark: SparkSession, location: str, output: str | None = None, as_of=None) -> DataFrame:
+    """Write the loans with those out past their due date marked Overdue; returns them as written."""
+    out = _out(spark, output, "mark_overdue_loans")
+    write_table(U.mark_overdue_loans(read_table(spark, location, "loans"), as_of), out, "loans")
+    return read_written(spark, out, "loans")
+
+
+def loan_status_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the periods every loan spent in each status, from the status feed; returns them as written."""
+    out = _out(spark, output, "loan_status_history")
+    write_table(FD.loan_status_history(read_table(spark, location, "loan_status_updates")), out, "loan_status_history")
+    return read_written(spark, out, "loan_status_history")

@@ -44,6 +44,8 @@ CASES = [
     (upkeep_jobs.standardise_spellings, CU.STANDARDISE_SPELLINGS_SQL),
     (upkeep_jobs.archive_partitions, upkeep_jobs.ARCHIVE_PARTITIONS_SQL),
     (upkeep_jobs.fine_lookup, FI.FINE_LOOKUP_SQL),
+    (upkeep_jobs.mark_overdue_loans, U.MARK_OVERDUE_LOANS_SQL),
+    (upkeep_jobs.loan_status_history, FD.LOAN_STATUS_HISTORY_SQL),
     (report_jobs.books_borrowed_together, P.BOOKS_BORROWED_TOGETHER_SQL),
     (report_jobs.peak_copies_out, P.PEAK_COPIES_OUT_SQL),
 ]

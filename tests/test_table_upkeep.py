@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import fines, planning
+from shelfwise.operators import feed, fines, planning
 from shelfwise.plans import upkeep
 from shelfwise.sources.tables import load_rows, read_table
 
@@ -111,3 +111,14 @@ def test_peak_merges_versions_of_one_loan(spark):
     books = load_rows(spark, "books", [(b, "t", *[None] * 5, 3, None, None) for b in (7, 8)])
     found = planning.peak_copies_out(books, loans, as_of="2025-03-01").orderBy("book_id").collect()
     assert [(r.book_id, r.total_copies, r.peak_out, str(r.peak_day)) for r in found] == [(7, 3, 3, "2025-01-21"), (8, 3, 0, "None")]
+
+
+def test_status_periods_follow_the_time_of_change(spark):
+    at = lambda hour: f"2025-01-01 {hour:02}:00:00"
+    # made-up updates: sent late, sent twice, two at one time, and one that changes nothing
+    rows = [(1, 5, None, None, "Pending", at(1)), (3, 5, None, "x", "Returned", at(9)), (4, 5, None, "Pending", "Overdue", at(4)),
+            (5, 5, None, "y", "Pending", at(9)), (4, 5, None, "Pending", "Overdue", at(4)), (6, 5, None, "z", "Pending", at(11)), (7, 6, None, "A", "A", at(2))]
+    found = feed.loan_status_history(load_rows(spark, "loan_status_updates", rows)).orderBy("transaction_id", "valid_from").collect()
+    hour = lambda t: t and t.hour
+    assert [(r.transaction_id, r.status, hour(r.valid_from), hour(r.valid_to)) for r in found] == [
+        (5, None, None, 1), (5, "Pending", 1, 4), (5, "Overdue", 4, 9), (5, "Pending", 9, None), (6, "A", None, None)]
