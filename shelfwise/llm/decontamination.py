@@ -1,16 +1,19 @@
-"""Passages of benchmark items inside documents, by shared shingles and exact comparison.
-
-A passage as similar to an item as asked for lacks only a small part of the
-item's five-word shingles.  So whatever part of them is indexed, if it is larger
-than that, a document with such a passage holds some of it.  The shingles that
-the fewest items share are indexed, and documents that hold enough of an item's
-are compared with it at every window, weighted by how often shingles occur.  No
-passage is missed.
+"""Passages of benchmark items inside documents, by SimHash windows and exact comparison.
+
+Windows as long as an item slide over every text.  A window that holds too few
+shingles of any item cannot be similar enough and is passed over; every other
+one gets a SimHash of its five-word shingles.  The 64 bits are indexed in
+five blocks: fingerprints within the radius differ by a fifth of it or less in
+some block, so looking up all block values that near misses none of them.  The
+items found that way are compared exactly, with shingles weighted by how often
+they occur.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import acos, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,67 +24,124 @@ from shelfwise.llm.common import texts, with_row_key
 from shelfwise.llm.words import chunks, ranges, shingles, split_words, text_buffers
 
 SIZE = 5  # words per shingle
-_SHARED = 8  # a shingle of more items than this is indexed only for items that have too few others
-_PAIRS = 4_000_000  # shingles of texts matched with items at once; bounds a worker's memory
+_BLOCKS, _BLOCK_BITS = 5, 13
+_PLACES = 4096  # windows of one size fingerprinted at once; bounds a worker's memory
 _SEEN_BITS = 24
 
 #: Characters of benchmark text searched for in one pass; more is searched in more passes.
-PASS_CHARACTERS = 20_000_000
+PASS_CHARACTERS = 5_000_000
+
+
+def hamming_radius(similarity: float) -> int:
+    """Bits of 64 that the SimHashes of two equally long texts of this similarity differ in, at most.
+
+    A bit differs with the probability of the angle between the texts' shingle
+    counts, as a part of a half turn; 3.3 standard deviations are added.
+    """
+    share = acos(2 * similarity / (1 + similarity)) / pi
+    return int(64 * share + 3.3 * sqrt(64 * share * (1 - share)))
+
+
+def _near_values(radius: int) -> np.ndarray:
+    """All masks of a block with at most ``radius`` bits."""
+    return np.array([sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(_BLOCK_BITS), n)])
+
+
+def _block_keys(size_class: np.ndarray | int, prints: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """The keys of each fingerprint's blocks, changed by every mask; one row per fingerprint."""
+    blocks = np.arange(_BLOCKS)
+    values = (prints[:, None] >> (blocks * _BLOCK_BITS).astype(np.uint64)).astype(np.int64) & ((1 << _BLOCK_BITS) - 1)
+    place = (np.reshape(size_class, (-1, 1)) * _BLOCKS + blocks) << _BLOCK_BITS
+    return ((place | values)[:, :, None] ^ masks).reshape(len(prints), -1)
+
+
+class _Fingerprints:
+    """SimHashes of windows of ``grams``, of which only the parts inside some window are kept as bits."""
+
+    def __init__(self, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self.base = int(starts.min())
+        size = int(ends.max()) - self.base
+        inside = np.cumsum(np.bincount(starts - self.base, minlength=size + 1) - np.bincount(ends - self.base, minlength=size + 1))[:size] > 0
+        self.at = np.concatenate([[0], np.cumsum(inside)])
+        kept = grams[self.base:self.base + size][inside]
+        self.total = np.zeros((len(kept) + 1, 64), np.int32)
+        np.cumsum(np.unpackbits(kept.view(np.uint8).reshape(-1, 8), axis=1), axis=0, out=self.total[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        ones = self.total[self.at[ends - self.base]] - self.total[self.at[starts - self.base]]
+        return np.packbits(2 * ones > (ends - starts)[:, None], axis=1).view(np.uint64).ravel()
 
 
 class ItemIndex:
-    """Benchmark items by their shingles, to find all passages of ``similarity`` or more."""
+    """SimHashes of benchmark items, to find passages of ``similarity`` or more."""
 
     def __init__(self, items: list[str], similarity: float):
         words = split_words(*text_buffers(pa.array(items, pa.large_string())))
         grams, first = shingles(words, SIZE)
         self.grams = [np.sort(grams[a:b]) for a, b in zip(first[:-1], first[1:])]
-        size = np.diff(first)
-        item = np.repeat(np.arange(len(items)), size)
-        long_enough = (np.diff(words.first) >= SIZE)[item]
-        grams, item = grams[long_enough], item[long_enough]
+        self.similarity, self.radius = similarity, hamming_radius(similarity)
         self.seen = np.zeros(1 << _SEEN_BITS, bool)
-        self.seen[grams >> np.uint64(64 - _SEEN_BITS)] = True
-
-        order = np.lexsort((item, grams))
-        grams, item = grams[order], item[order]
-        new = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (item[1:] != item[:-1]))[:len(grams)])
-        times = np.diff(np.append(new, len(grams)))
-        grams, item = grams[new], item[new]
-        _, of, sharing = np.unique(grams, return_inverse=True, return_counts=True)
-        # a passage shares at least this part of the item's shingles, so at most ``spare`` are missing
-        spare = size - np.ceil(similarity * size - 1e-9).astype(np.int64)
-        order = np.lexsort((sharing[of], item))
-        before = np.cumsum(times[order]) - times[order]
-        before -= before[np.searchsorted(item[order], item[order])]
-        kept = np.zeros(len(grams), bool)
-        kept[order] = (sharing[of][order] <= _SHARED) | (before <= spare[item[order]])
-        self.needed = np.bincount(item[kept], times[kept], len(items)).astype(np.int64) - spare
-        self.items = item[kept]
-        self.values, self.first, self.sharing = np.unique(grams[kept], return_index=True, return_counts=True)
+        self.items = np.flatnonzero(np.diff(words.first) >= SIZE)
+        starts, ends = first[self.items], first[self.items + 1]
+        self.seen[grams[ranges(starts, ends - starts)] >> np.uint64(64 - _SEEN_BITS)] = True
+        self.sizes, size_class = np.unique(ends - starts, return_inverse=True)
+        self.prints = np.zeros(0, np.uint64)
+        if len(self.items):
+            parts = range(0, len(starts), _PLACES)
+            self.prints = np.concatenate([_Fingerprints(grams, starts[a:a + _PLACES], ends[a:a + _PLACES])
+                                          .of(starts[a:a + _PLACES], ends[a:a + _PLACES]) for a in parts])
+        # some block differs by this much at most; one bit of it is tried on the side of the texts
+        apart = self.radius // _BLOCKS
+        self.masks = _near_values(min(apart, 1))
+        keys = _block_keys(size_class, self.prints, _near_values(max(apart - 1, 0)))
+        order = np.argsort(keys, axis=None)
+        self.found = (order // max(keys.shape[1], 1)).astype(np.int32)
+        # an entry that no key has comes last, so that every search ends at one
+        self.keys, starts = np.unique(np.append(keys.ravel()[order], np.iinfo(np.int64).max), return_index=True)
+        self.starts = np.append(starts, starts[-1])
 
     def known(self, grams: np.ndarray) -> np.ndarray:
         """Places of all shingles that items have, and of some others."""
         return np.flatnonzero(self.seen[grams >> np.uint64(64 - _SEEN_BITS)])
 
-    def candidates(self, grams: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, item) wherever a row holds enough of an item's indexed shingles."""
-        if not len(self.values):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.values, grams), len(self.values) - 1)
-        hit = self.values[at] == grams
-        at, rows = at[hit], rows[hit]
-        n, keys, counts = len(self.needed), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        part = np.cumsum(self.sharing[at]) // _PAIRS
-        for a, b in zip(*(np.searchsorted(part, np.unique(part), side) for side in ("left", "right"))):
-            count = self.sharing[at[a:b]]
-            found = np.unique(np.repeat(rows[a:b], count) * n + self.items[ranges(self.first[at[a:b]], count)], return_counts=True)
-            keys.append(found[0])
-            counts.append(found[1])
-        pairs, of = np.unique(np.concatenate(keys), return_inverse=True)
-        row, item = np.divmod(pairs, n)
-        enough = np.bincount(of, np.concatenate(counts), len(pairs)) >= self.needed[item]
-        return row[enough], item[enough]
+    def candidates(self, grams: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, item) wherever a window of a row and an item as long have fingerprints within the radius.
+
+        ``places`` are those of known shingles.  The window most similar to an
+        item starts with one, so others need no fingerprint.
+        """
+        pairs = [np.zeros(0, np.int64)]
+        rows = np.searchsorted(first, places, "right") - 1
+        for a in range(0, len(places), _PLACES):
+            starts, row = places[a:a + _PLACES], rows[a:a + _PLACES]
+            windows = []
+            for size_class, size in enumerate(self.sizes.tolist()):
+                ends = np.minimum(starts + size, first[row + 1])
+                held = np.searchsorted(places, ends) - np.arange(a, a + len(starts))
+                enough = held * (1 + self.similarity) >= self.similarity * (ends - starts + size) - 1e-6
+                if enough.any():
+                    windows.append((size_class, starts[enough], ends[enough], row[enough]))
+            if windows:
+                prints = _Fingerprints(grams, *(np.concatenate([w[i] for w in windows]) for i in (1, 2)))
+                pairs += [self._near(size_class, prints.of(start, end), of) for size_class, start, end, of in windows]
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.grams))
+
+    def _near(self, size_class: int, prints: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """row * number of items + item for all items of a size within the radius of a row's fingerprint."""
+        prints, which = np.unique(prints, return_inverse=True)  # copies of a passage are looked up once
+        keys = _block_keys(size_class, prints, self.masks)
+        at = np.searchsorted(self.keys, keys)
+        of, at = np.nonzero(self.keys[at] == keys)[0], at[self.keys[at] == keys]
+        count = self.starts[at + 1] - self.starts[at]
+        item, of = self.found[ranges(self.starts[at], count)], np.repeat(of, count)
+        near = np.bitwise_count(prints[of] ^ self.prints[item]) <= self.radius
+        found = np.unique(of[near] * len(self.items) + item[near])
+        of, item = np.divmod(found, len(self.items))
+        # each row once per fingerprint, with all items near it
+        seen = np.unique(rows * len(prints) + which)
+        row, which = np.divmod(seen, len(prints))
+        begin, end = np.searchsorted(of, which), np.searchsorted(of, which, "right")
+        return np.repeat(row, end - begin) * len(self.grams) + self.items[item[ranges(begin, end - begin)]]
 
     def best_window(self, item: int, grams: np.ndarray, places: np.ndarray, length: int) -> tuple[float, int]:
         """Jaccard similarity and start of the first window most similar to an item.
@@ -116,7 +176,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     item and starting at word ``start``, whose weighted five-word shingles are
     most similar, if ``similarity`` or more.  Case does not count.
     Items of fewer than five words say nothing and are left out, as are null
-    texts; an item id with several texts counts once, by the best of them.  Benchmarks are searched for in passes of ``PASS_CHARACTERS``.
+    texts; an item id with several texts counts once, by the best of them.
+    A passage is missed only if its fingerprint lies beyond ``hamming_radius``
+    of its item's.  Benchmarks are searched for in passes of ``PASS_CHARACTERS``.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).filter("text is not null").distinct()
@@ -140,10 +202,11 @@ def _search(ids: list, items: list[str], similarity: float):
                 part = batch.slice(at, to - at)
                 grams, first = shingles(split_words(*text_buffers(part["text"])), SIZE)
                 places = index.known(grams)
+                pairs = index.candidates(grams, first, places)
                 grams = grams[places]
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 bounds = np.searchsorted(places, first)
-                for row, item in zip(*map(np.ndarray.tolist, index.candidates(grams, np.searchsorted(first, places, "right") - 1))):
+                for row, item in zip(*map(np.ndarray.tolist, pairs)):
                     own = slice(bounds[row], bounds[row + 1])
                     score, start = index.best_window(item, grams[own], places[own] - first[row], int(first[row + 1] - first[row]))
                     key = row, ids[item]

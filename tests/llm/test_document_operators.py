@@ -179,6 +179,15 @@ def test_changed_benchmark_passages_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found.collect()) == [(i, i, 20, 0.8) for i in range(300)]
 
 
+def test_item_fingerprints_are_found_up_to_the_radius():
+    items = [made_up_text(3000 + i, 12 + i % 30) for i in range(200)]
+    index, rng = decontamination.ItemIndex(items, 0.8), random.Random(3)
+    for i, print_ in enumerate(index.prints.tolist()):
+        bits = sum(1 << b for b in rng.sample(range(64), index.radius))
+        near = index._near(int(np.searchsorted(index.sizes, len(index.grams[i]))), np.array([print_ ^ bits], np.uint64), np.array([7]))
+        assert 7 * len(items) + i in near
+
+
 def test_best_windows_equal_a_comparison_of_every_window(spark):
     rng = random.Random(8)
     draw = lambda n: "".join(rng.choices("ab", k=n))  # few different words, so shingles repeat
