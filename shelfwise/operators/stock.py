@@ -67,10 +67,15 @@ def desk_events(books: DataFrame, events: DataFrame) -> DataFrame:
     """Events taking part in a replay: one per seq, kind exactly issue or return,
     for a known book with non-null, non-negative opening stock.  Adds the
     opening stock ``_x0`` and the step ``_d`` (+1 return, -1 issue)."""
+    return steps_from_opening_stock(books, one_per_key(events, "seq"))
+
+
+def steps_from_opening_stock(books: DataFrame, events: DataFrame) -> DataFrame:
+    """``desk_events`` of events that are known to hold each seq once."""
     opening = (books.filter(F.col("available_copies").isNotNull()
                             & (F.col("available_copies") >= 0))
                .select("book_id", F.col("available_copies").cast("long").alias("_x0")))
-    return (one_per_key(events, "seq").filter(F.col("kind").isin(ISSUE, RETURN))
+    return (events.filter(F.col("kind").isin(ISSUE, RETURN))
             .select("seq", "book_id", "kind")
             .join(opening, "book_id")
             .withColumn("_d", F.when(F.col("kind") == RETURN, 1).otherwise(-1).cast("long")))
@@ -110,8 +115,13 @@ def replay_stock(books: DataFrame, events: DataFrame, chunk_bits: int = 16) -> D
     of each book.  A hot book is thereby split over many tasks, and the only
     per-book window holds one row per chunk.
     """
+    return replay_steps(desk_events(books, events), chunk_bits)
+
+
+def replay_steps(steps: DataFrame, chunk_bits: int = 16) -> DataFrame:
+    """``replay_stock`` of events that already carry opening stock and step."""
     # the join with books may have dealt the events by book alone: deal them by chunk too
-    ev = (desk_events(books, events).withColumn("_chunk", F.shiftright("seq", chunk_bits))
+    ev = (steps.withColumn("_chunk", F.shiftright("seq", chunk_bits))
           .repartition("book_id", "_chunk"))
     w_in = Window.partitionBy("book_id", "_chunk").orderBy("seq")
     ev = (ev.withColumn("_ls", F.sum("_d").over(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,10 @@ from shelfwise.sources.tables import declared_schema, new_output_location
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Epochs after which the earlier ones are written together.  A stream must keep
+#: the value that it was started with.
+FOLD_EVERY = 32
+
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state (every seen sequence number) off the JVM heap
@@ -38,7 +44,7 @@ def run_location(spark: SparkSession, output: str | None, job: str) -> str:
     return output or new_output_location(spark, job)
 
 
-def epoch_path(base: str, epoch_id: int) -> str:
+def epoch_path(base: str, epoch_id: int | str) -> str:
     return f"{base.rstrip('/')}/epoch={epoch_id}"
 
 
@@ -47,12 +53,45 @@ def write_epoch(df: DataFrame, base: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(base, epoch_id))
 
 
-def read_epochs(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
-    """All epoch folders under ``base`` (optionally only epochs < ``before``),
-    with an ``epoch`` column.  An empty epoch -1 folder must exist."""
+def read_epochs(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """All epoch folders under ``base``, with an ``epoch`` column.  An empty
+    epoch -1 folder must exist."""
+    return _read_folders(spark, base, schema, "*")
+
+
+def _read_folders(spark: SparkSession, base: str, schema: T.StructType, *epochs) -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    df = spark.read.schema(full).option("basePath", base).parquet(f"{base.rstrip('/')}/epoch=*")
-    return df.filter(F.col("epoch") < before) if before is not None else df
+    return (spark.read.schema(full).option("basePath", base)
+            .parquet(*[epoch_path(base, epoch) for epoch in epochs]))
+
+
+def read_earlier(spark: SparkSession, base: str, schema: T.StructType, epoch_id: int,
+                 fold: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Rows of all epochs before ``epoch_id``, with an ``epoch`` column.
+
+    However long a stream runs, a batch reads at most ``FOLD_EVERY`` epoch
+    folders: every so many epochs, ``fold`` of all earlier rows is written as one
+    table beside them, dated by the last epoch in it.  Folder names follow from
+    the epoch, so nothing is listed, and a batch that is repeated after a stop
+    writes the same table again.
+    """
+    start = epoch_id - epoch_id % FOLD_EVERY
+
+    def since(first: int, end: int) -> DataFrame:
+        if not first:
+            return _read_folders(spark, base, schema, -1, *range(end))
+        folded = (spark.read.schema(schema).parquet(_folded_path(base, first))
+                  .withColumn("epoch", F.lit(first - 1).cast("long")))
+        return folded.unionByName(_read_folders(spark, base, schema, *range(first, end))) if end > first else folded
+
+    if start and epoch_id == start:
+        (fold(since(start - FOLD_EVERY, start)).select(*schema.fieldNames())
+         .write.mode("overwrite").parquet(_folded_path(base, start)))
+    return since(start, epoch_id)
+
+
+def _folded_path(base: str, end: int) -> str:
+    return f"{base.rstrip('/')}-folded/before={end}"
 
 
 def init_epochs(spark: SparkSession, base: str, schema) -> None:

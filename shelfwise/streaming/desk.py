@@ -1,105 +1,76 @@
 """Streaming jobs over desk events and borrow requests.
 
-* ``replay_stock`` replays issues and returns per book as they stream in, with
-  each book's stock held in the state store between batches.
+* ``replay_stock`` replays issues and returns per book as they stream in,
+  carrying each book's stock from batch to batch.
 * ``issue_books`` decides borrow requests batch by batch with the same
   outcomes as the batch job, carrying stock and the last transaction id.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.functions.expressions import ISSUE, LOAN_DAYS, RETURN, as_date
 from shelfwise.operators import stock as ST
 from shelfwise.sources.schemas import LOANS
-from shelfwise.sources.tables import cut_lineage, read_table
+from shelfwise.sources.tables import cut_lineage, materialise, read_table, release
 from shelfwise.streaming.common import (
-    await_done, init_epochs, prefer_rocksdb_state, read_epochs, run_location, stream_table,
-    trigger_options, write_epoch)
+    await_done, epoch_path, init_epochs, latest_per_key, prefer_rocksdb_state, read_earlier,
+    read_epochs, run_location, stream_table, trigger_options, write_epoch)
 
 REPLAY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                               T.StructField("book_id", T.LongType()),
                               T.StructField("granted", T.BooleanType()),
                               T.StructField("available_after", T.IntegerType())])
-REPLAY_STATE = T.StructType([T.StructField("book_ids", T.ArrayType(T.LongType())),
-                             T.StructField("stocks", T.ArrayType(T.LongType()))])
-
-
-def replay_books(pdf: pd.DataFrame, stock: dict) -> pd.DataFrame:
-    """Replay several books' events at once (``pdf``: seq, book_id, kind, _x0).
-
-    ``stock`` maps book_id to the stock carried from earlier batches and is
-    updated in place; books not in it start from ``_x0``.
-
-    The batch replay's identity, per book: S = opening stock + running sum of
-    steps (+1 return, -1 issue); stock after = S - min(0, running min of S);
-    an issue is refused exactly when S falls below min(0, every earlier S).
-    Group-wise cumsum, cummin and shift apply it to every book in one
-    vectorised pass.
-    """
-    pdf = pdf.sort_values(["book_id", "seq"], kind="stable").reset_index(drop=True)
-    book = pdf["book_id"]
-    carried = book.map(stock)
-    start = carried.where(carried.notna(), pdf["_x0"]).astype("int64")
-    is_return = (pdf["kind"] == RETURN).to_numpy()
-    steps = pd.Series(np.where(is_return, 1, -1), dtype="int64")
-    s = start + steps.groupby(book).cumsum()
-    run_min = s.clip(upper=0).groupby(book).cummin()
-    prev_min = run_min.groupby(book).shift(1).fillna(0).clip(upper=0)
-    after = s - run_min
-    last = after.groupby(book).last()
-    stock.update({int(b): int(v) for b, v in last.items()})
-    return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "book_id": book.to_numpy(),
-                         "granted": is_return | (s >= prev_min).to_numpy(),
-                         "available_after": after.to_numpy().astype("int32")})
-
-
-def _replay_bucket(key, batches, state):
-    stock = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-    out = replay_books(pd.concat(list(batches), ignore_index=True), stock)
-    state.update((list(stock.keys()), list(stock.values())))
-    yield out
+CLOSING_SCHEMA = T.StructType([T.StructField("book_id", T.LongType()),
+                               T.StructField("available_copies", T.IntegerType())])
 
 
 def replay_stock(spark: SparkSession, source: str, snapshot: str, output: str | None = None,
                  available_now: bool = True, interval: str = "1 minute",
-                 max_files_per_trigger: int | None = None, buckets: int = 1024) -> DataFrame:
-    """Append one row per taking-part desk event to ``<output>/replay``.
-
-    Events are deduplicated by seq against every earlier batch, joined to the
-    fixed books snapshot (known books with non-negative stock), and replayed
-    by a grouped-state function keyed by a hash bucket of book_id: each
-    bucket's state maps its books to their stock, and each batch replays all
-    of a bucket's books in one vectorised pass.  ``buckets`` bounds the number
-    of Python calls per batch; raise it when the books table grows so that
-    each bucket's state stays small.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Write one row per taking-part desk event to ``<output>/replay``.
+
+    Events are deduplicated by seq against every earlier batch and replayed
+    with the batch job's prefix scan, so a hot book is split over many tasks.
+    A batch starts from each book's stock after its last earlier event, or
+    from the fixed books snapshot; only that closing stock is carried on.
+    Both tables are written per epoch: a replayed epoch reads earlier epochs
+    only and overwrites its own folders.
     """
     out = run_location(spark, output, "stream_replay_stock")
     prefer_rocksdb_state(spark)
-    opening = (read_table(spark, snapshot, "books")
-               .filter(F.col("available_copies").isNotNull() & (F.col("available_copies") >= 0))
-               .select("book_id", F.col("available_copies").cast("long").alias("_x0")))
+    opening = read_table(spark, snapshot, "books").select("book_id", "available_copies")
+    init_epochs(spark, f"{out}/replay", REPLAY_SCHEMA)
+    init_epochs(spark, f"{out}/closing", CLOSING_SCHEMA)
+    newest = partial(latest_per_key, keys=["book_id"])
+
+    def replay(batch: DataFrame, epoch_id: int) -> None:
+        closing = newest(read_earlier(spark, f"{out}/closing", CLOSING_SCHEMA, epoch_id, newest))
+        stock = (opening.join(closing.withColumnRenamed("available_copies", "_carried"), "book_id", "left")
+                 .select("book_id", F.coalesce("_carried", "available_copies").alias("available_copies")))
+        # the scan reads its events twice, the stream's state must be read once
+        events = materialise(batch, "desk-events")
+        write_epoch(ST.replay_steps(ST.steps_from_opening_stock(stock, events)), f"{out}/replay", epoch_id)
+        release(events)
+        replayed = spark.read.schema(REPLAY_SCHEMA).parquet(epoch_path(f"{out}/replay", epoch_id))
+        write_epoch(replayed.groupBy("book_id").agg(F.max_by("available_after", "seq").alias("available_copies")),
+                    f"{out}/closing", epoch_id)
+
     events = (stream_table(spark, source, "stock_events", max_files_per_trigger)
-              .dropDuplicates(["seq"])
-              .filter(F.col("kind").isin(ISSUE, RETURN))
-              .select("seq", "book_id", "kind")
-              .join(opening, "book_id")
-              .withColumn("_bucket", F.pmod(F.xxhash64("book_id"), F.lit(buckets))))
-    replayed = events.groupBy("_bucket").applyInPandasWithState(
-        _replay_bucket, REPLAY_SCHEMA, REPLAY_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = (replayed.writeStream.format("parquet").option("path", f"{out}/replay")
-             .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
+              .dropDuplicates(["seq"]).filter(F.col("kind").isin(ISSUE, RETURN))
+              .select("seq", "book_id", "kind"))
+    query = (events.writeStream.foreachBatch(replay)
+             .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(**trigger_options(available_now, interval)).start())
     if not available_now:
         return query
     await_done(query)
-    return spark.read.schema(REPLAY_SCHEMA).parquet(f"{out}/replay")
+    return read_epochs(spark, f"{out}/replay", REPLAY_SCHEMA).drop("epoch")
 
 
 OUTCOME_SCHEMA = T.StructType([T.StructField("request_seq", T.LongType()),
@@ -136,7 +107,7 @@ def issue_books(spark: SparkSession, source: str, snapshot: str, output: str | N
         init_epochs(spark, base, schema)
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
-        issued_before = read_epochs(spark, f"{out}/issued", ISSUED_SCHEMA, before=epoch_id)
+        issued_before = read_earlier(spark, f"{out}/issued", ISSUED_SCHEMA, epoch_id)
         used = issued_before.groupBy("book_id").agg(F.count(F.lit(1)).alias("_used"))
         stock = (books.select("book_id", "available_copies").join(used, "book_id", "left")
                  .select("book_id", (F.col("available_copies") - F.coalesce("_used", F.lit(0)))

@@ -18,7 +18,7 @@ from shelfwise.operators.registration import decide_applications
 from shelfwise.sources.schemas import MEMBERS
 from shelfwise.sources.tables import cut_lineage, read_table
 from shelfwise.streaming.common import (
-    await_done, init_epochs, read_epochs, run_location, stream_table, trigger_options,
+    await_done, init_epochs, read_earlier, read_epochs, run_location, stream_table, trigger_options,
     write_epoch)
 
 OUTCOME_SCHEMA = T.StructType([T.StructField("request_seq", T.LongType()),
@@ -39,7 +39,7 @@ def register_members(spark: SparkSession, source: str, snapshot: str,
     init_epochs(spark, f"{out}/outcomes", OUTCOME_SCHEMA)
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
-        admitted_before = read_epochs(spark, f"{out}/members", MEMBERS, before=epoch_id).drop("epoch")
+        admitted_before = read_earlier(spark, f"{out}/members", MEMBERS, epoch_id).drop("epoch")
         current = snapshot_members.unionByName(admitted_before)
         apps = cut_lineage(batch)
         decided = cut_lineage(decide_applications(current, apps))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.plans import upkeep as batch_jobs
-from shelfwise.streaming import desk, feeds, members
+from shelfwise.streaming import common, desk, feeds, members
 
 import models
 from conftest import sf
@@ -97,6 +97,40 @@ def test_replay_stream_equals_model(spark, dirs):
     assert {r.seq: (r.book_id, r.granted, r.available_after) for r in rows} == models.replay_model(loc)
 
 
+@pytest.mark.parametrize("job", ["replay", "issue"])
+def test_streams_fold_earlier_epochs_and_repeat_a_stopped_one(spark, dirs, monkeypatch, job):
+    landing, output = dirs
+    loc = sf("odd")
+    monkeypatch.setattr(common, "FOLD_EVERY", 2)
+    if job == "replay":
+        run, table, key, stopped = desk.replay_stock, "stock_events", "seq", "/replay"
+        expected = models.replay_model(loc)
+    else:
+        run, table, key, stopped = desk.issue_books, "issue_requests", "request_seq", "/issued"
+        expected, _ = models.issue_model(loc)
+    land(loc, table, landing, 7, key)
+    _crash_once_after(desk, monkeypatch, stopped, 4)
+    with pytest.raises(Exception):
+        run(spark, landing, loc, output, max_files_per_trigger=1)
+    rows = run(spark, landing, loc, output, max_files_per_trigger=1).collect()
+    assert len(rows) == len(expected)
+    if job == "replay":
+        assert {r.seq: (r.book_id, r.granted, r.available_after) for r in rows} == expected
+    else:
+        assert {r.request_seq: (r.reason, r.transaction_id) for r in rows} == expected
+
+
+def test_earlier_epochs_are_read_from_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(common, "FOLD_EVERY", 3)
+    base, schema = os.path.join(scratch, "t"), desk.CLOSING_SCHEMA
+    common.init_epochs(spark, base, schema)
+    for epoch in range(11):
+        earlier = common.read_earlier(spark, base, schema, epoch)
+        assert sorted(r.book_id for r in earlier.collect()) == list(range(epoch))
+        assert len({os.path.dirname(f) for f in earlier.inputFiles()}) <= 4
+        common.write_epoch(spark.createDataFrame([(epoch, 1)], schema).coalesce(1), base, epoch)
+
+
 def test_issue_stream_equals_model(spark, dirs):
     landing, output = dirs
     loc = sf("odd")
