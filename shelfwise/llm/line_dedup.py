@@ -66,11 +66,15 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     ``n_lines`` before dropping and ``n_dropped``.
 
     A null or empty text is one empty line and stays as it is unless empty
-    lines are shared and ``min_chars`` is 0.  All other columns stay, but for
-    input columns of the two new names.
+    lines are shared and ``min_chars`` is 0.  All other columns stay whatever
+    their names, but for input columns of the two new names.
     """
     bitmaps = line_drop_bitmaps(docs, min_docs, min_chars, keep_first)
-    joined = join_on_row_key(with_row_key(docs), bitmaps)
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    others = [c for c in columns if c not in ("doc_id", "text")]
+    # in one struct, other columns cannot clash with those that this function makes
+    rows = docs.select("doc_id", "text", F.struct(*others).alias("_others"))
+    joined = join_on_row_key(with_row_key(rows), bitmaps)
     lines = _lines(F.col("text"))
     # one array slot per block, so that testing a line is a plain index lookup
     blocks = F.expr("transform(sequence(0, array_max(map_keys(drop_bits))), "
@@ -84,4 +88,4 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
                         .otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
             .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text"))
                         .otherwise(F.array_join("_kept", "\n")))
-            .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))
+            .select(*[F.col("_others")[c].alias(c) if c in others else c for c in columns], "n_lines", "n_dropped"))

@@ -222,7 +222,8 @@ def encode_documents(docs: DataFrame, model: bytes, decode: bool = False) -> Dat
     A null text counts as empty, which has the begin and end ids alone.  An
     input column of one of these names is replaced.
     """
-    new = [F.col("_out.piece_ids").alias("piece_ids"), *([F.col("_out.decoded").alias("decoded")] if decode else [])]
+    out = max(docs.columns, key=len) + "_"  # longer than any column's name, so it is none of them
+    new = [F.col(out)[c].alias(c) for c in ("piece_ids", *(["decoded"] if decode else []))]
 
     @F.pandas_udf("piece_ids binary, decoded string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -233,4 +234,4 @@ def encode_documents(docs: DataFrame, model: bytes, decode: bool = False) -> Dat
                 yield pd.DataFrame({"piece_ids": ids, "decoded": [c.decode(i) for i in ids] if decode else None})
 
     kept = [c for c in docs.columns if c not in ("piece_ids", *(["decoded"] if decode else []))]
-    return docs.withColumn("_out", run("text")).select(*kept, *new)
+    return docs.withColumn(out, run("text")).select(*kept, *new)

@@ -71,6 +71,17 @@ def test_shared_lines(docs):
     assert {r.doc_id for r in first.filter("n_dropped > 0").collect()} == {5, 7}
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["drop_bits", "_id", "_text_hash", "_kept", "_blocks", "_others", "_out"]
+    rows = [(i, "shared line\nown %d" % i, *range(i, i + len(names))) for i in range(4)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = line_dedup.drop_shared_lines(table, min_docs=3)
+    assert kept.columns == [*table.columns, "n_lines", "n_dropped"]
+    assert sorted(map(tuple, kept.collect())) == [(i, f"own {i}", *rest, 2, 1) for i, _, *rest in rows]
+    coded = pieces.encode_documents(table, pieces.read_model(), decode=True)
+    assert sorted(tuple(r)[:-2] for r in coded.collect()) == rows and {r.decoded for r in coded.collect()} == {r[1] for r in rows}
+
+
 def test_personal_data(docs):
     found = {r.doc_id: r for r in personal_data.personal_data(docs).collect()}
     assert found[5].base_spans == "email:5:22,phone:26:43"
@@ -260,6 +271,19 @@ def test_quality_measures_and_bounds(docs):
     assert quality.upper_bound(3, 3, 0.05) == 1.0
 
 
+def test_cutoffs_reject_few_good_documents_per_stratum(spark):
+    # of the good documents, three in a hundred "noisy" ones have 0.6 symbols a word; "few" has too few to prove anything
+    good = spark.range(10_050).selectExpr(
+        "id as doc_id", "case when id < 5000 then 'clean' when id < 10000 then 'noisy' else 'few' end as stratum", "1 as quality",
+        "if(id between 5000 and 9999 and id % 100 < 3, 60L, 0L) as n_symbols")
+    bad = spark.range(20_000, 25_000).selectExpr("id as doc_id", "'clean' as stratum", "0 as quality", "500L as n_symbols")
+    labelled = good.union(bad).selectExpr("*", "100L as n_words", "500L as word_chars", *[f"0L as {m}" for m in ("n_marks", "n_upper", "n_dup_lines", "n_repeat_words")])
+    chosen = quality.choose_cutoffs(labelled.drop("quality"), labelled.select("doc_id", "quality"))
+    strictest = {rule: float(cutoffs[-1]) for rule, (_, cutoffs) in quality.RULES.items()}
+    assert chosen == {("clean", r): c for r, c in strictest.items()} | {("noisy", r): c for r, c in strictest.items()} | {("noisy", "symbols_per_word"): 1.0}
+    assert labelled.filter(quality.passes(chosen)).groupBy("stratum", "quality").count().count() == 3
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, docs, scratch):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
