@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.expressions import (
     ISSUE, LOAN_DAYS, MSG_COULD_NOT_ISSUE, MSG_ISSUED_PREFIX, MSG_NO_STOCK_RECORD,
     MSG_NOT_AVAILABLE, PENDING, RETURN, RETURNED, as_date, distinct_keys, one_per_key)
-from shelfwise.functions.ranking import broadcast_if_small, number_in_order, salted_top_n
+from shelfwise.functions.ranking import (
+    dealt_lookup, hot_keys, join_hot_keys, number_in_order, parts_for, salted_top_n)
 from shelfwise.operators.feed import updates
+from shelfwise.sources.tables import cut_lineage
 
 # --------------------------------------------------------------------------
 # Returns
@@ -207,10 +209,11 @@ def classify_requests(books: DataFrame, members: DataFrame, requests: DataFrame,
     opening = (stock if stock is not None else books.select("book_id", "available_copies"))
     opening = opening.select("book_id", F.col("available_copies").alias("_stock"),
                              F.lit(True).alias("_book_ok"))
-    known = distinct_keys(members, "member_id").withColumn("_member_ok", F.lit(True))
-    req = (requests.select("request_seq", "member_id", "book_id")
-           .join(opening, "book_id", "left")
-           .join(known, "member_id", "left"))
+    opening = dealt_lookup(opening, books)
+    known = dealt_lookup(distinct_keys(members, "member_id").withColumn("_member_ok", F.lit(True)), members)
+    parts, hot = parts_for(requests), hot_keys(requests, "book_id")
+    req = join_hot_keys(requests.select("request_seq", "member_id", "book_id"), opening, "book_id", hot, "left", parts)
+    req = join_hot_keys(req, known, "member_id", hot_keys(requests, "member_id"), "left", parts)
     member_ok = F.col("member_id").isNull() | F.col("_member_ok").isNotNull()
     eligible = req.filter(F.col("_book_ok").isNotNull() & (F.col("_stock") > 0) & member_ok)
     grants = salted_top_n(eligible, ["book_id"], [F.col("request_seq")], F.col("_stock"),
@@ -218,7 +221,7 @@ def classify_requests(books: DataFrame, members: DataFrame, requests: DataFrame,
     last = grants.groupBy("book_id").agg(F.count(F.lit(1)).alias("_granted"),
                                          F.max("request_seq").alias("_last_grant"),
                                          F.max("_stock").alias("_s"))
-    req = req.join(broadcast_if_small(last), "book_id", "left")
+    req = join_hot_keys(req, dealt_lookup(cut_lineage(last), books), "book_id", hot, "left", parts)
     used_up = (F.col("_granted") == F.col("_s")) & (F.col("request_seq") > F.col("_last_grant"))
     reason = (F.when(F.col("book_id").isNull() | F.col("_book_ok").isNull(), F.lit("unknown_book"))
               .when(F.col("_stock").isNull(), F.lit("unknown_stock"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import ranking
 from shelfwise.operators import reports as R
+from shelfwise.operators import stock as ST
 
 
 @pytest.fixture()
@@ -35,3 +36,20 @@ def test_member_categories_are_spread_over_tasks(spark, small_tasks):
     want = loans.join(books, "book_id").join(members, "member_id").select("member_id", "category").distinct()
     assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
     assert most_rows_in_a_task(found) < 250
+
+
+def test_requests_are_decided_without_broadcasting_large_tables(spark, small_tasks):
+    books, members, loans = library(spark)
+    books = books.withColumn("available_copies", F.when(F.col("book_id") % 5 > 0, F.col("book_id") % 4).cast("int"))
+    requests = loans.withColumnRenamed("transaction_id", "request_seq")
+    decided = ST.classify_requests(books, members, requests)
+    stock = {r.book_id: r.available_copies for r in books.collect()}
+    for r in sorted(decided.collect(), key=lambda r: r.request_seq):
+        left = stock.get(r.book_id)
+        want = ("unknown_book" if r.book_id not in stock else "unknown_stock" if left is None else
+                "out_of_stock" if left <= 0 else "unknown_member" if r.member_id >= 680 else "issued")
+        assert r.reason == want
+        if want == "issued":
+            stock[r.book_id] -= 1
+    plan = decided._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan
