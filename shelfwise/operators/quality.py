@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import distinct_keys
-from shelfwise.functions.ranking import hot_keys, join_hot_keys
+from shelfwise.functions.ranking import (
+    ROWS_PER_TASK, broadcast_if_small, deal, dealt_lookup, hot_keys, join_hot_keys, parts_for)
 from shelfwise.sources.schemas import NOT_NULL, PRIMARY_KEYS, TEXT_LIMITS
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
@@ -26,7 +27,8 @@ def _violations(df: DataFrame, table: str, rule: str | F.Column, key: str) -> Da
 
 
 def _duplicate_key_rows(df: DataFrame, table: str, key: str) -> DataFrame:
-    dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    # nearly every row has its own key, so counting before dealing would only hold them all
+    dup = deal(df.select(key), parts_for(df), key).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     return _violations(dup, table, "primary_key", key)
 
 
@@ -49,9 +51,12 @@ def _row_rules(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def _orphans(loans: DataFrame, parent: DataFrame, col: str) -> DataFrame:
-    refs = loans.filter(F.col(col).isNotNull()).select("transaction_id", col)
-    missing = refs.join(distinct_keys(parent, col), col, "left_anti")
-    return _violations(missing, "loans", f"foreign_key:{col}", "transaction_id")
+    """Loans whose non-null ``col`` is absent from ``parent``; each key is looked up once, however many loans hold it."""
+    known = dealt_lookup(distinct_keys(parent, col), parent)
+    held = deal(distinct_keys(loans, col), parts_for(loans), col)
+    missing = broadcast_if_small(held.join(known, col, "left_anti"), ROWS_PER_TASK)
+    return _violations(loans.select("transaction_id", col).join(missing, col, "left_semi"), "loans",
+                       f"foreign_key:{col}", "transaction_id")
 
 
 CHECK_CONSTRAINTS_SQL = """

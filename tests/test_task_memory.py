@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ranking
+from shelfwise.operators import quality as Q
 from shelfwise.operators import reports as R
 from shelfwise.operators import stock as ST
 
@@ -53,3 +54,13 @@ def test_requests_are_decided_without_broadcasting_large_tables(spark, small_tas
             stock[r.book_id] -= 1
     plan = decided._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=merge)" in plan
+
+
+def test_missing_keys_are_looked_up_once(spark, small_tasks):
+    """Tasks get keys, not the loans that hold them, and every orphan is still listed."""
+    books, members, loans = library(spark)
+    for parent, key in ((books, "book_id"), (members, "member_id")):
+        found = Q._orphans(loans, parent, key)
+        want = loans.join(parent, key, "left_anti").select(F.col("transaction_id").cast("string"))
+        assert Counter(r.row_key for r in found.collect()) == Counter(r[0] for r in want.collect())
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
