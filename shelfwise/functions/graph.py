@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ranking import deal, parts_for
 from shelfwise.sources.tables import materialise, release
 
 
@@ -29,11 +30,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     loops = now.filter("u = v").select("u", "v")
     now, state = materialise(now.filter("u <> v"), "components"), None
     while True:
+        parts = parts_for(now)  # pairs of nodes are dealt into these before copies are dropped
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = deal(_to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")), parts, "u", "v").distinct()
         small = _to_smallest(large)
-        merged = materialise(small.select(F.col("v").alias("u"), F.col("m").alias("v"))
-                          .unionByName(small.select("u", F.col("m").alias("v"))).filter("u <> v").distinct(), "components")
+        merged = (small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+                  .unionByName(small.select("u", F.col("m").alias("v"))).filter("u <> v"))
+        merged = materialise(deal(merged, parts, "u", "v").distinct(), "components")
         release(now)
         now = merged
         before, state = state, now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()

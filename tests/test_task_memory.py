@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ranking
+from shelfwise.functions.graph import connected_components
+from shelfwise.operators import communities as CM
 from shelfwise.operators import quality as Q
 from shelfwise.operators import reports as R
 from shelfwise.operators import stock as ST
@@ -64,3 +66,16 @@ def test_missing_keys_are_looked_up_once(spark, small_tasks):
         want = loans.join(parent, key, "left_anti").select(F.col("transaction_id").cast("string"))
         assert Counter(r.row_key for r in found.collect()) == Counter(r[0] for r in want.collect())
         assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_communities_are_searched_over_members_alone(spark, small_tasks, monkeypatch):
+    """Each book is left out once its borrowers are linked, so that the search holds short rows of member ids."""
+    books, members, loans = library(spark)
+    searched = []
+    monkeypatch.setattr(CM, "connected_components", lambda edges, a, b: searched.append((edges, a, b)) or connected_components(edges, a, b))
+    found = CM.member_interest_components(members, loans, books)
+    borrowers = {r.member_id for r in loans.join(books, "book_id").join(members, "member_id").collect()}
+    want = {m: min(borrowers) if m in borrowers else m for m in range(680)}
+    assert {r.member_id: r.component_id for r in found.collect()} == want
+    (edges, a, b), = searched
+    assert {edges.schema[a].dataType.typeName(), edges.schema[b].dataType.typeName()} == {"long"}
