@@ -91,8 +91,8 @@ HOT_PARTS = 200
 def hot_keys(facts: DataFrame, key: str) -> list[int]:
     """The keys, fewer than ``HOT_PARTS``, that each hold more than that part of the rows with a key."""
     total = facts.agg(F.count(key)).first()[0]
-    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return sorted(r[key] for r in counts.filter(F.col("_n") * HOT_PARTS > total).collect())
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))  # in this form, kept counts of all rows are found
+    return sorted(r[key] for r in counts.filter(F.col(key).isNotNull() & (F.col("_n") * HOT_PARTS > total)).collect())
 
 
 def join_hot_keys(facts: DataFrame, lookup: DataFrame, key: str, hot: list[int], how: str = "inner",
@@ -101,8 +101,8 @@ def join_hot_keys(facts: DataFrame, lookup: DataFrame, key: str, hot: list[int],
 
     The hot keys' few lookup rows are broadcast.  Should the rest need a shuffle,
     rows with a hot or null key, which match nothing there, are dealt over all
-    tasks by a hash of the row instead.  ``how`` is inner, left or left_semi;
-    ``parts`` is for ``deal``.
+    tasks by a hash of the row instead.  Other rows carry their key once.
+    ``how`` is inner, left or left_semi; ``parts`` is for ``deal``.
     """
     columns = [c for c in lookup.columns if c != key]
     found = F.struct(F.lit(True).alias("known"), *columns)
@@ -111,9 +111,11 @@ def join_hot_keys(facts: DataFrame, lookup: DataFrame, key: str, hot: list[int],
     few = lookup.filter(is_hot).select(key, found.alias("_few"))
     rest = lookup.filter(~is_hot).select(F.col(key).alias("_key"), F.lit(False).alias("_apart"), found.alias("_rest"))
     spread = F.when(apart, F.xxhash64(*facts.columns)).otherwise(F.col(key))
-    spread_out = facts.join(F.broadcast(few), key, "left").withColumns({"_key": spread, "_apart": apart})
-    joined = (deal(spread_out, parts, "_key").join(rest, ["_key", "_apart"], "left")
-              .withColumn("_found", F.coalesce("_few", "_rest")))
+    spread_out = facts.withColumns(
+        {"_key": spread, "_apart": apart, key: F.when(apart, F.col(key))})
+    joined = (deal(spread_out, parts, "_key").join(rest, ["_key", "_apart"], "left").join(F.broadcast(few), key, "left")
+              .withColumns({"_found": F.coalesce("_few", "_rest"),
+                            key: F.when(F.col("_apart"), F.col(key)).otherwise(F.col("_key"))}))
     kept = joined if how == "left" else joined.filter(F.col("_found").isNotNull())
     return kept.select(*facts.columns, *([] if how == "left_semi" else [F.col(f"_found.{c}").alias(c) for c in columns]))
 

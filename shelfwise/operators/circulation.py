@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import month_text
+from shelfwise.functions.ranking import hot_keys, join_hot_keys
 
 CATEGORY_MONTHLY_TREND_SQL = """
 WITH c AS (
@@ -18,18 +19,27 @@ FROM c LEFT JOIN c p ON p.category IS NOT DISTINCT FROM c.category
 """
 
 
+def loans_by_month_and_days(books: DataFrame, loans: DataFrame) -> DataFrame:
+    """(category, month, days, n): loans of known books by category, first day of the
+    issue month and days out (NULL while out or when returned before the issue).
+
+    Loans of hot books are spread over all tasks when categories are looked up.
+    Months and days are bounded by the calendar, so the counts stay few."""
+    issued = loans.filter(F.col("issue_date").isNotNull() & F.col("book_id").isNotNull()).select(
+        "book_id", F.trunc("issue_date", "month").alias("month"),
+        F.when(F.col("return_date") >= F.col("issue_date"), F.datediff("return_date", "issue_date")).alias("days"))
+    return (join_hot_keys(issued, books.select("book_id", "category"), "book_id", hot_keys(loans, "book_id"))
+            .groupBy("category", "month", "days").agg(F.count(F.lit(1)).alias("n")))
+
+
 def category_monthly_trend(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Loans per (category, issue month) with the count of the calendar month before.
 
-    Counted per (book, month) before the join to books.  The previous month
-    comes from a window over the (category, month) table, one row per month,
-    and counts only when it is exactly the preceding calendar month.
+    The previous month comes from a window over the (category, month) table, one
+    row per month, and counts only when it is exactly the preceding calendar month.
     """
-    per_book = (loans.filter(F.col("issue_date").isNotNull() & F.col("book_id").isNotNull())
-                .groupBy("book_id", F.trunc("issue_date", "month").alias("_m"))
-                .agg(F.count(F.lit(1)).alias("_n")))
-    monthly = (per_book.join(books.select("book_id", "category"), "book_id")
-               .groupBy("category", "_m").agg(F.sum("_n").cast("long").alias("loan_count")))
+    monthly = (loans_by_month_and_days(books, loans)
+               .groupBy("category", F.col("month").alias("_m")).agg(F.sum("n").alias("loan_count")))
     w = Window.partitionBy("category").orderBy("_m")
     prev_m, prev_n = F.lag("_m").over(w), F.lag("loan_count").over(w)
     return monthly.select(
@@ -38,13 +48,6 @@ def category_monthly_trend(books: DataFrame, loans: DataFrame) -> DataFrame:
         .cast("long").alias("previous_count"))
 
 
-def _returned_days(books: DataFrame, loans: DataFrame) -> DataFrame:
-    return (loans.filter(F.col("issue_date").isNotNull() & F.col("return_date").isNotNull()
-                         & (F.col("return_date") >= F.col("issue_date"))
-                         & F.col("book_id").isNotNull())
-            .select("book_id", F.datediff("return_date", "issue_date").alias("days")))
-
-
 LOAN_DURATION_BY_CATEGORY_SQL = """
 SELECT b.category, count(*) AS returned_loans,
        avg(date_diff('day', l.issue_date, l.return_date)) AS avg_days,
@@ -58,26 +61,20 @@ GROUP BY b.category
 def loan_duration_by_category(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Returned loans per category with mean and longest days out.
 
-    Count, sum and max are combined per book first, then per category.
+    Read off the (category, days) histogram.
     """
-    per_book = (_returned_days(books, loans).groupBy("book_id")
-                .agg(F.count(F.lit(1)).alias("_n"), F.sum("days").alias("_s"),
-                     F.max("days").alias("_mx")))
-    return (per_book.join(books.select("book_id", "category"), "book_id")
-            .groupBy("category")
-            .agg(F.sum("_n").cast("long").alias("returned_loans"),
-                 (F.sum("_s") / F.sum("_n")).cast("double").alias("avg_days"),
-                 F.max("_mx").cast("int").alias("max_days")))
+    return (duration_histogram(books, loans).groupBy("category")
+            .agg(F.sum("n").alias("returned_loans"),
+                 (F.sum(F.col("days") * F.col("n")) / F.sum("n")).cast("double").alias("avg_days"),
+                 F.max("days").cast("int").alias("max_days")))
 
 
 def duration_histogram(books: DataFrame, loans: DataFrame) -> DataFrame:
     """(category, days, n): how many returned loans of each category stayed out
     ``days`` days.  Days are whole numbers bounded by the calendar, so the
     histogram stays small however many loans there are."""
-    per_book = _returned_days(books, loans).groupBy("book_id", "days").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return (per_book.join(books.select("book_id", "category"), "book_id")
-            .groupBy("category", "days").agg(F.sum("_n").cast("long").alias("n")))
+    return (loans_by_month_and_days(books, loans).filter(F.col("days").isNotNull())
+            .groupBy("category", "days").agg(F.sum("n").alias("n")))
 
 
 def approx_loan_duration_quantiles(books: DataFrame, loans: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import (
     FINE_RATE, as_date, computed_fine, days_late, distinct_keys, fine_for_days, month_text)
-from shelfwise.functions.ranking import broadcast_if_small
+from shelfwise.functions.ranking import broadcast_if_small, hot_keys, join_hot_keys
 from shelfwise.sources.schemas import WIDE_MONEY
 
 CALCULATE_FINES_SQL = """
@@ -195,16 +195,15 @@ FROM f
 def fine_trend_by_type(members: DataFrame, loans: DataFrame) -> DataFrame:
     """Stored fines per (membership type, month of return) with a running total per type.
 
-    Fines are summed per (member, month) before the join to members, so an
-    institutional account's many loans reach the join as a few rows.
+    An institutional account's many loans are spread over all tasks when types are
+    looked up, and summed per type and month before the next shuffle.
     """
-    per_member = (loans.filter((F.col("fine_amount") > 0) & F.col("return_date").isNotNull()
-                               & F.col("member_id").isNotNull())
-                  .groupBy("member_id", month_text(F.col("return_date")).alias("month"))
-                  .agg(F.sum("fine_amount").alias("_fine")))
-    monthly = (per_member.join(members.select("member_id", "membership_type"), "member_id")
-               .groupBy("membership_type", "month")
-               .agg(F.sum("_fine").cast("decimal(16,2)").alias("monthly_fine")))
+    fined = (loans.filter((F.col("fine_amount") > 0) & F.col("return_date").isNotNull()
+                          & F.col("member_id").isNotNull())
+             .select("member_id", "return_date", "fine_amount"))
+    monthly = (join_hot_keys(fined, members.select("member_id", "membership_type"), "member_id", hot_keys(loans, "member_id"))
+               .groupBy("membership_type", month_text(F.col("return_date")).alias("month"))
+               .agg(F.sum("fine_amount").cast("decimal(16,2)").alias("monthly_fine")))
     w = (Window.partitionBy("membership_type").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return monthly.withColumn("running_total",

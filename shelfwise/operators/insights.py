@@ -13,11 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import FINE_RATE, as_date, distinct_keys, fine_for_days
-from shelfwise.functions.ranking import hot_keys, join_hot_keys
+from shelfwise.operators.reports import member_category_loans
 
 OVERDUE_BY_MEMBERSHIP_TYPE_SQL = """
 SELECT m.membership_type, count(*) AS overdue_loans,
@@ -66,17 +66,10 @@ def member_category_affinity(members: DataFrame, books: DataFrame, loans: DataFr
     """Per known member and category of their known books (NULL a category):
     loans, and their share of the member's loans of known books.
 
-    Loans are counted per (member, book) before the join to books; a
-    member's total comes from a per-member aggregate joined back, not a
-    window over all of a member's rows."""
-    per_book = (loans.filter(F.col("member_id").isNotNull() & F.col("book_id").isNotNull())
-                .groupBy("member_id", "book_id").agg(F.count(F.lit(1)).alias("_n")))
-    known = join_hot_keys(per_book, distinct_keys(members, "member_id"), "member_id",
-                          hot_keys(loans, "member_id"), "left_semi")
-    per_cat = (join_hot_keys(known, books.select("book_id", "category"), "book_id", hot_keys(loans, "book_id"))
-               .groupBy("member_id", "category").agg(F.sum("_n").cast("long").alias("loans")))
-    totals = per_cat.groupBy("member_id").agg(F.sum("loans").alias("_total"))
-    return (per_cat.join(totals, "member_id")
+    A member's total is a window over their categories, not over their loans,
+    and members are looked up last, when each has only these few rows."""
+    total = F.sum("loans").over(Window.partitionBy("member_id"))
+    return (member_category_loans(books, loans).withColumn("_total", total).join(distinct_keys(members, "member_id"), "member_id", "left_semi")
             .select("member_id", "category", "loans",
                     (F.col("loans") / F.col("_total")).cast("double").alias("share")))
 

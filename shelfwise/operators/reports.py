@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.expressions import (
     OVERDUE, PENDING, as_date, distinct_keys, month_text, returned_late)
 from shelfwise.functions.ranking import (
-    count_ahead, deal, dealt_lookup, hot_keys, join_hot_keys, null_safe_join, parts_for,
+    BROADCAST_ROWS, count_ahead, deal, dealt_lookup, hot_keys, join_hot_keys, null_safe_join, parts_for,
     position_in_group)
 
 BOOK_COLUMNS = ["book_id", "title", "author", "publisher", "publication_year", "isbn",
@@ -140,7 +140,7 @@ WHERE l.status = 'Overdue'
 
 def overdue_details(loans: DataFrame, members: DataFrame, books: DataFrame) -> DataFrame:
     """Every loan marked Overdue, with member and book details; no date test."""
-    return _loan_details(loans.filter(F.col("status") == OVERDUE), members, books)
+    return active_loans(loans, members, books).filter(F.col("status") == OVERDUE)
 
 
 ACTIVE_LOANS_SQL = """
@@ -166,9 +166,18 @@ LEFT JOIN books b ON l.book_id = b.book_id
 
 
 def member_borrowing_history(members: DataFrame, loans: DataFrame, books: DataFrame) -> DataFrame:
-    """Every live loan of a known member, with the book title when the book is known."""
+    """Every live loan of a known member, with the book title when the book is known.
+
+    Loans of unknown members are dropped by a broadcast list of those members,
+    which leaves the other loans in place; a list too long for that is not used."""
     known = distinct_keys(members, "member_id")
-    by_known = join_hot_keys(loans, known, "member_id", hot_keys(loans, "member_id"), "left_semi")
+    lent = (loans.select("member_id", "transaction_id", "book_id", "issue_date", "due_date", "return_date", "status")
+            .filter(F.col("member_id").isNotNull()))
+    unknown = loan_counts(loans, "member_id").select("member_id").join(known, "member_id", "left_anti")
+    if unknown.count() <= BROADCAST_ROWS:
+        by_known = lent.join(F.broadcast(unknown), "member_id", "left_anti")
+    else:
+        by_known = join_hot_keys(lent, known, "member_id", hot_keys(loans, "member_id"), "left_semi")
     return (join_hot_keys(by_known, books.select("book_id", "title"), "book_id", hot_keys(loans, "book_id"), "left")
             .select("member_id", "transaction_id", "book_id", "title", "issue_date",
                     "due_date", "return_date", "status"))
@@ -189,15 +198,15 @@ LIMIT 5
 
 def top_books(books: DataFrame, loans: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most borrowed books, all statuses counted; ties by book_id."""
-    counts = loan_counts(loans.filter(F.col("book_id").isNotNull()), "book_id", "borrow_count")
-    return (counts.join(books.select("book_id", "title"), "book_id")
+    return (counts_per_book(books, loans, "borrow_count").filter(F.col("borrow_count") > 0)
             .orderBy(F.col("borrow_count").desc(), F.col("book_id"))
             .limit(n)
             .select("book_id", "title", "borrow_count"))
 
 
-def _counts_per_book(books: DataFrame, loans: DataFrame, out: str) -> DataFrame:
-    counts = loan_counts(loans.filter(F.col("book_id").isNotNull()), "book_id", out)
+def counts_per_book(books: DataFrame, loans: DataFrame, out: str) -> DataFrame:
+    """Each book's id, title and number of loans, 0 for books never borrowed."""
+    counts = loan_counts(loans, "book_id", out).filter(F.col("book_id").isNotNull())
     return (books.select("book_id", "title").join(counts, "book_id", "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("long"))))
 
@@ -212,7 +221,7 @@ ORDER BY transaction_count DESC, b.book_id
 
 def book_loan_counts(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Loans per book, 0 for books never borrowed, by count descending (ties by book_id)."""
-    return (_counts_per_book(books, loans, "transaction_count")
+    return (counts_per_book(books, loans, "transaction_count")
             .orderBy(F.col("transaction_count").desc(), F.col("book_id"))
             .select("book_id", "title", "transaction_count"))
 
@@ -228,7 +237,7 @@ LIMIT 10
 
 def least_borrowed_books(books: DataFrame, loans: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` least borrowed books, never-borrowed ones counting 0; ties by book_id."""
-    return (_counts_per_book(books, loans, "transaction_count")
+    return (counts_per_book(books, loans, "transaction_count")
             .orderBy(F.col("transaction_count"), F.col("book_id"))
             .limit(n)
             .select("book_id", "title", "transaction_count"))
@@ -251,8 +260,7 @@ def above_average_books(books: DataFrame, loans: DataFrame) -> DataFrame:
     totals = counts.agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("total"))
     groups = totals.select("groups").scalar()
     total = totals.select("total").scalar()
-    above = counts.filter(F.col("n") * groups > total).select("book_id")
-    return books.join(above, "book_id", "left_semi").select("book_id", "title")
+    return counts_per_book(books, loans, "n").filter(F.col("n") * groups > total).select("book_id", "title")
 
 
 AVAILABLE_IN_TOP_CATEGORY_SQL = """
@@ -269,7 +277,7 @@ def category_loan_counts(books: DataFrame, loans: DataFrame, out: str = "n") ->
 
     Loans are counted per book first, so the join sees one row per book.
     """
-    per_book = loan_counts(loans.filter(F.col("book_id").isNotNull()), "book_id", "_per_book")
+    per_book = loan_counts(loans, "book_id", "_per_book").filter(F.col("book_id").isNotNull())
     return (per_book.join(books.select("book_id", "category"), "book_id")
             .groupBy("category").agg(F.sum("_per_book").alias(out)))
 
@@ -304,20 +312,31 @@ JOIN members mb ON mb.member_id = c.member_id
 """
 
 
-def member_categories(members: DataFrame, books: DataFrame, loans: DataFrame) -> DataFrame:
-    """Distinct (member_id, category) for known members borrowing known books of a
-    non-null category.
+def member_category_loans(books: DataFrame, loans: DataFrame) -> DataFrame:
+    """Loans per member_id and category of their known books, NULL category a group.
 
-    Rows are dealt by member and book together, then by member and category, so
-    that neither a hot book nor a busy member fills one task; the few categories
-    of each member are left when members are looked up."""
+    Loans of hot books are spread over all tasks, then rows are dealt by member and
+    category, those of a busy member also by parts of the books, so that neither a
+    hot book nor a busy member fills one task."""
     parts = parts_for(loans)
-    pairs = distinct_keys(deal(loans.select("member_id", "book_id"), parts, "member_id", "book_id"), "member_id", "book_id")
-    known = dealt_lookup(books.select("book_id", "category").filter(F.col("category").isNotNull()), books)
-    cats = join_hot_keys(pairs, known, "book_id", hot_keys(loans, "book_id"), parts=parts).select("member_id", "category")
-    cats = deal(cats, parts, "member_id", "category").distinct()
+    lent = loans.select("member_id", "book_id").filter(F.col("member_id").isNotNull() & F.col("book_id").isNotNull())
+    known = dealt_lookup(books.select("book_id", "category"), books)
+    cats = join_hot_keys(lent, known, "book_id", hot_keys(loans, "book_id"), parts=parts)
+    n = F.count(F.lit(1))
+    if parts:
+        busy = F.col("member_id").isin(hot_keys(loans, "member_id"))
+        cats = cats.select("member_id", "category", F.when(busy, F.pmod("book_id", F.lit(64))).alias("_part"))
+        cats = deal(cats, parts, *cats.columns).groupBy(*cats.columns).agg(n.alias("_n"))
+        cats, n = deal(cats, parts, "member_id"), F.sum("_n")
+    return cats.groupBy("member_id", "category").agg(n.alias("loans"))
+
+
+def member_categories(members: DataFrame, books: DataFrame, loans: DataFrame) -> DataFrame:
+    """Distinct (member_id, category) for known members borrowing known books of a
+    non-null category; members are looked up when only their few categories are left."""
+    cats = member_category_loans(books, loans).filter(F.col("category").isNotNull()).select("member_id", "category")
     # an inner join, as a semi join would be moved before the steps above, where members are hot
-    return deal(cats, parts, "member_id").join(dealt_lookup(distinct_keys(members, "member_id"), members), "member_id")
+    return cats.join(dealt_lookup(distinct_keys(members, "member_id"), members), "member_id")
 
 
 def same_category_pairs(members: DataFrame, books: DataFrame, loans: DataFrame,
@@ -408,7 +427,7 @@ GROUP BY m.member_id, m.first_name, m.last_name
 
 
 def _counts_per_member(members: DataFrame, loans: DataFrame, out: str) -> DataFrame:
-    counts = loan_counts(loans.filter(F.col("member_id").isNotNull()), "member_id", out)
+    counts = loan_counts(loans, "member_id", out).filter(F.col("member_id").isNotNull())
     return (members.join(counts, "member_id", "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("long"))))
 
@@ -618,7 +637,7 @@ def category_share(books: DataFrame, loans: DataFrame) -> DataFrame:
     book.  Percentages are computed in integer hundredths, so they are exact at
     any table size; NULL when there are no loans.
     """
-    per_book = loan_counts(loans.filter(F.col("book_id").isNotNull()), "book_id", "_per_book")
+    per_book = loan_counts(loans, "book_id", "_per_book").filter(F.col("book_id").isNotNull())
     counts = (books.select("book_id", "category").join(per_book, "book_id", "left")
               .groupBy("category")
               .agg(F.coalesce(F.sum("_per_book"), F.lit(0)).cast("long")
@@ -647,14 +666,26 @@ FROM loans
 def previous_loan_dates(loans: DataFrame) -> DataFrame:
     """Each loan with the issue date of the same member's previous loan.
 
-    Order within a member is issue_date (NULL first), then transaction_id.  The
-    previous row of any loan that is not the first of its (member, day) is a
+    Order within a member is issue_date (NULL first), then transaction_id.  A
+    window over each member's loans gives it in one shuffle; only members holding
+    a large part of all loans, and loans without a member, go by days instead.
+    """
+    base = loans.select("member_id", "transaction_id", "issue_date")
+    apart = F.col("member_id").isNull() | F.col("member_id").isin(hot_keys(loans, "member_id"))
+    w = Window.partitionBy("member_id").orderBy(F.col("issue_date").asc_nulls_first(), "transaction_id")
+    return (base.filter(~apart).withColumn("previous_transaction_date", F.lag("issue_date").over(w))
+            .unionByName(_previous_dates_by_day(base.filter(apart))))
+
+
+def _previous_dates_by_day(base: DataFrame) -> DataFrame:
+    """``previous_loan_dates`` for members of any number of loans.
+
+    The previous row of any loan that is not the first of its (member, day) is a
     loan of the same day, so its previous date is its own issue date.  Only
     the first loan of each member-day needs the member's previous distinct
     day, which a window over the (member, day) table gives.  No window ever
     holds all loans of one member, so a hot account stays balanced.
     """
-    base = loans.select("member_id", "transaction_id", "issue_date")
     days = base.groupBy("member_id", "issue_date").agg(F.min("transaction_id").alias("_first"))
     wd = Window.partitionBy("member_id").orderBy(F.col("issue_date").asc_nulls_first())
     days = days.withColumn("_prev_day", F.lag("issue_date").over(wd))

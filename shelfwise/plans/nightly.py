@@ -3,15 +3,19 @@ to its own folder, with a summary of rows written per report."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.circulation import loans_by_month_and_days
+from shelfwise.operators.estimates import book_borrower_sketches
+from shelfwise.operators.reports import active_loans, counts_per_book, loan_counts, member_category_loans
 from shelfwise.plans import reports as R
-from shelfwise.sources.tables import new_output_location, read_written, write_table
+from shelfwise.sources.tables import new_output_location, read_tables, read_written, write_table
 
 # The nightly set: every report over books, members and loans.  The full list
 # of member pairs per category is quadratic in the borrowers of a category and
@@ -60,6 +64,20 @@ NIGHTLY_REPORTS = {
 }
 
 
+def shared_steps(spark: SparkSession, location: str) -> Iterator[DataFrame]:
+    """Steps that several nightly reports begin with, as those reports state them.
+
+    Later steps hold earlier ones, so keep each before asking for the next."""
+    books, members, loans = read_tables(spark, location, "books", "members", "loans")
+    yield loan_counts(loans, "book_id")
+    yield loan_counts(loans, "member_id")
+    yield counts_per_book(books, loans, "n")
+    yield member_category_loans(books, loans)
+    yield loans_by_month_and_days(books, loans)
+    yield book_borrower_sketches(loans)
+    yield active_loans(loans, members, books)
+
+
 def nightly_reports(spark: SparkSession, location: str, output: str | None = None,
                     parallel: int = 4) -> DataFrame:
     """Write each nightly report to ``<output>/<report>.parquet``; returns
@@ -68,15 +86,26 @@ def nightly_reports(spark: SparkSession, location: str, output: str | None = Non
     Reports are independent, so up to ``parallel`` of them are submitted at
     once from separate threads: small reports then share the executors
     instead of leaving them idle between jobs.  A failing report fails the run.
+    ``shared_steps`` are kept on the executors' disks for the run, where Spark
+    finds them for each report that holds the same step.
     """
     out = output or new_output_location(spark, "nightly_reports")
 
     def run(name: str) -> str:
         return write_table(NIGHTLY_REPORTS[name](spark, location), out, name)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(run), n) for n in NIGHTLY_REPORTS]:
-            done.result()
+    shared = []
+    try:
+        for step in shared_steps(spark, location):
+            if step.storageLevel == StorageLevel.NONE:
+                shared.append(step.persist(StorageLevel.DISK_ONLY))
+                step.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for done in [pool.submit(inheritable_thread_target(spark)(run), n) for n in NIGHTLY_REPORTS]:
+                done.result()
+    finally:
+        for step in shared:
+            step.unpersist()
     counts = [read_written(spark, out, name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("report"), "row_count") for name in NIGHTLY_REPORTS]
     return reduce(DataFrame.unionByName, counts)
