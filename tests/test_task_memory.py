@@ -41,6 +41,17 @@ def test_member_categories_are_spread_over_tasks(spark, small_tasks):
     assert most_rows_in_a_task(found) < 250
 
 
+def test_member_pairs_are_formed_by_many_tasks(spark):
+    """Few borrowers make many pairs: 5,000 of one book make 25 million, too many for one task."""
+    members = spark.range(5_000).select(F.col("id").alias("member_id"), F.concat(F.lit("n"), F.col("id") % 9).alias("first_name"))
+    books = spark.createDataFrame([(1, "Nature")], "book_id long, category string")
+    loans = members.select("member_id", F.lit(1).cast("long").alias("book_id"))
+    found = R.same_category_pairs(members, books, loans)
+    rows = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 5_000 * 4_999
+    assert max(rows) < sum(rows) / 2
+
+
 def test_requests_are_decided_without_broadcasting_large_tables(spark, small_tasks):
     books, members, loans = library(spark)
     books = books.withColumn("available_copies", F.when(F.col("book_id") % 5 > 0, F.col("book_id") % 4).cast("int"))
